@@ -32,6 +32,20 @@ def _body(text: str) -> str:
     return text.strip().rstrip(";")
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def _substitutions() -> dict[str, str]:
+    """Literal rows shared with the library (descriptive text, not logic)."""
+    from revflow.operators.reconcile import VARIANT_TEXT
+
+    rows = ", ".join(
+        "(" + ", ".join(_sql_text(v) for v in (key, *text)) + ")" for key, text in VARIANT_TEXT.items()
+    )
+    return {":variant_text_rows:": rows}
+
+
 def oracle_query(name: str) -> str:
     files = _files()
     order: list[str] = []
@@ -48,7 +62,10 @@ def oracle_query(name: str) -> str:
     visit(name)
     ctes = [f"{n} AS (\n{_body(files[n])}\n)" for n in order[:-1]]
     main = _body(files[name])
-    return ("WITH " + ",\n".join(ctes) + "\n" + main) if ctes else main
+    sql = ("WITH " + ",\n".join(ctes) + "\n" + main) if ctes else main
+    for marker, text in _substitutions().items():
+        sql = sql.replace(marker, text)
+    return sql
 
 
 def oracle_queries() -> dict[str, str]:
