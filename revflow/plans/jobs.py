@@ -423,3 +423,32 @@ def approx_stage_velocity(spark: SparkSession, root: str) -> DataFrame:
 def win_probability_model(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return sc.win_probability_model(wh.opp_fact, wh.raw.mkt_contacts, wh.raw.marketing_events)
+
+
+# ---- streams and incremental loads -----------------------------------------------------------------------
+
+def _run_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the shared work folder."""
+    import uuid
+
+    from revflow.session import work_root
+
+    return f"{work_root(spark)}/revflow/{job}/{uuid.uuid4().hex}"
+
+
+def campaign_touch_stream_counts(spark: SparkSession, root: str) -> DataFrame:
+    from revflow.sources.raw import table_path
+    from revflow.streaming.touch_counts import run_touch_counts, touch_counts_result
+
+    out = _run_dir(spark, "campaign_touch_stream_counts")
+    run_touch_counts(spark, table_path(root, "marketing_events"), out)
+    return touch_counts_result(spark, out)
+
+
+def mql_crossing_stream(spark: SparkSession, root: str) -> DataFrame:
+    from revflow.sources.raw import table_path
+    from revflow.streaming.mql_crossing import mql_crossing_result, run_mql_crossing
+
+    out = _run_dir(spark, "mql_crossing_stream")
+    run_mql_crossing(spark, table_path(root, "lead_score_history"), out, DEFAULT.mql_threshold)
+    return mql_crossing_result(spark, out)
