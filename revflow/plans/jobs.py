@@ -452,3 +452,70 @@ def mql_crossing_stream(spark: SparkSession, root: str) -> DataFrame:
     out = _run_dir(spark, "mql_crossing_stream")
     run_mql_crossing(spark, table_path(root, "lead_score_history"), out, DEFAULT.mql_threshold)
     return mql_crossing_result(spark, out)
+
+
+def marketing_event_merge(spark: SparkSession, root: str) -> DataFrame:
+    from revflow.plans.incremental import merge_touch_batches, merged_touches
+
+    out = _run_dir(spark, "marketing_event_merge")
+    merge_touch_batches(spark, read_raw(spark, root, "marketing_events"), out)
+    return merged_touches(spark, out)
+
+
+def stage_spells_incremental(spark: SparkSession, root: str) -> DataFrame:
+    from revflow.plans.incremental import current_spells, update_spell_batches
+
+    out = _run_dir(spark, "stage_spells_incremental")
+    update_spell_batches(
+        spark, read_raw(spark, root, "opp_stage_history"), read_raw(spark, root, "crm_opportunities"), out
+    )
+    return current_spells(spark, out)
+
+
+# ---- landing, publishing and exports --------------------------------------------------------------------
+
+def raw_extract_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from revflow.session import work_root
+    from revflow.sources.ingest import ingest_extracts
+
+    return ingest_extracts(spark, root, f"{work_root(spark)}/revflow/staging")
+
+
+def warehouse_full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    from revflow.plans.refresh import full_refresh
+    from revflow.session import work_root
+    from revflow.sources.raw import RawTables
+
+    result = full_refresh(RawTables.from_path(spark, root), f"{work_root(spark)}/revflow/warehouse", DEFAULT)
+    return result.metric_values
+
+
+def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    from revflow.plans.refresh import dashboard_refresh as refresh
+
+    return refresh(_wh(spark, root), _run_dir(spark, "dashboard_snapshot"))
+
+
+def mart_publish(spark: SparkSession, root: str) -> DataFrame:
+    from revflow.session import work_root
+    from revflow.sources.sinks import publish_table, read_published
+
+    base = f"{work_root(spark)}/revflow/published/opportunity_fact"
+    publish_table(_wh(spark, root).opp_fact, base)
+    return read_published(spark, base).select(
+        "opp_id", "account_id", "segment", "opp_amount", "currency", "opp_type", "is_net_new_pipeline",
+        "created_date", "close_date", "is_won", "is_closed",
+    )
+
+
+def csv_export_sorted(spark: SparkSession, root: str) -> DataFrame:
+    from revflow.sources.raw import RAW_SCHEMAS
+    from revflow.sources.sinks import csv_export_sorted as export
+    from revflow.sources.sinks import read_csv_export
+
+    path = export(read_raw(spark, root, "crm_opportunities"), ["opp_id"], f"{_run_dir(spark, 'csv_export')}/crm_opportunities.csv")
+    back = read_csv_export(spark, path, RAW_SCHEMAS["crm_opportunities"])
+    return back.select(
+        "opp_id", "account_id", "owner_id", "opp_name", "opp_amount", "currency", "created_date", "close_date",
+        "is_won", "_synced_at",
+    )
