@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a lookup is shipped to every task instead of shuffled.
-BROADCAST_MAX_ROWS = 100_000
+# Estimated size under which a lookup is shipped to every task instead of shuffled.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only after checking it has at most ``max_rows``.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes and the plan; no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The check reads at most ``max_rows + 1`` rows.  Past the bound the frame is
-    returned unhinted and the join falls back to a shuffled join.
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint ``df`` for broadcast only when its estimated size is at most ``max_bytes``.
+
+    Past the bound the frame is returned unhinted and the planner picks a
+    shuffled join (adaptive execution may still broadcast it from runtime
+    statistics when it turns out small).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df

@@ -30,6 +30,18 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse.from_path(spark, root, DEFAULT)
 
 
+# Facts read by several branches of the KPI table; computed once per job.
+KPI_FACTS = ("opp_fact", "lead_fact_wide")
+
+
+def _wh_kpis(spark: SparkSession, root: str) -> Warehouse:
+    """A warehouse whose deal and lead facts are computed once (checkpointed),
+    for jobs whose plans read them through many branches."""
+    wh = _wh(spark, root)
+    wh.pin(KPI_FACTS)
+    return wh
+
+
 # ---- staging -------------------------------------------------------------------
 
 def dedupe_opportunities(spark: SparkSession, root: str) -> DataFrame:
@@ -248,11 +260,11 @@ def step_conversion_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metric_values(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).metric_values
+    return _wh_kpis(spark, root).metric_values
 
 
 def metric_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).catalog
+    return _wh_kpis(spark, root).catalog
 
 
 def kpi_month_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -287,7 +299,7 @@ def mql_variant_threshold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metric_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).reconciliation
+    return _wh_kpis(spark, root).reconciliation
 
 
 def source_freshness(spark: SparkSession, root: str) -> DataFrame:
@@ -337,7 +349,7 @@ check_source_recency = _check("check_source_recency")
 def check_golden_values(spark: SparkSession, root: str) -> DataFrame:
     from revflow.operators import checks as ck
 
-    return ck.check_golden_values(_wh(spark, root).metric_values)
+    return ck.check_golden_values(_wh_kpis(spark, root).metric_values)
 
 
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
@@ -347,7 +359,7 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
 # ---- dashboard page queries --------------------------------------------------------------------------
 
 def report_headline_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return rp.report_headline_kpis(_wh(spark, root).metric_values)
+    return rp.report_headline_kpis(_wh_kpis(spark, root).metric_values)
 
 
 def report_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -376,11 +388,11 @@ def report_campaign_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    return rp.report_reconciliation(_wh(spark, root).reconciliation)
+    return rp.report_reconciliation(_wh_kpis(spark, root).reconciliation)
 
 
 def report_metric_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return rp.report_metric_catalog(_wh(spark, root).catalog)
+    return rp.report_metric_catalog(_wh_kpis(spark, root).catalog)
 
 
 def report_freshness(spark: SparkSession, root: str) -> DataFrame:

@@ -65,7 +65,7 @@ def full_refresh(raw: RawTables, base: str, cfg: FunnelConfig = DEFAULT) -> Refr
     wh = Warehouse(raw, cfg)
     for model in (*STAGING_MODELS, *FACT_MODELS, *MART_MODELS):
         materialize(wh, model, run_dir)
-    gate = [(r["check_name"], int(r["failures"]), r["status"]) for r in wh.quality_gate().collect()]
+    gate = [(r["check_name"], int(r["failures"]), r["status"]) for r in wh.quality_gate(pin_shared=False).collect()]
     passed = all(status == "pass" for _, _, status in gate)
     if passed:
         progress.write_text(spark, f"{base}/_CURRENT", run_dir.rsplit("/", 1)[1])

@@ -29,6 +29,14 @@ from revflow.operators import reconcile as rc
 from revflow.sources.raw import RawTables
 
 
+def _is_materialized(df: DataFrame | None) -> bool:
+    """Whether a model was replaced by a written or checkpointed table."""
+    if df is None:
+        return False
+    plan = df._jdf.queryExecution().analyzed().toString()
+    return plan.lstrip().startswith(("Relation", "LogicalRDD"))
+
+
 class Warehouse:
     def __init__(self, raw: RawTables, cfg: FunnelConfig = DEFAULT):
         self.raw = raw
@@ -130,7 +138,7 @@ class Warehouse:
             extra=("hs_contact_id", "sal_at", "sql_at", "opp_at", "close_date", "first_activity_owner_id"),
         )
 
-    @cached_property
+    @property
     def lead_fact(self) -> DataFrame:
         return self.lead_fact_wide.select(*ld.LEAD_FACT_COLUMNS)
 
@@ -281,5 +289,20 @@ class Warehouse:
     def checks(self) -> dict[str, DataFrame]:
         return {name: build() for name, build in self.check_builders().items()}
 
-    def quality_gate(self) -> DataFrame:
+    def pin(self, models: tuple[str, ...]) -> None:
+        """Compute the given models once and keep them, checkpointed to the
+        shared folder, for the models built after (cuts lineage too)."""
+        from revflow.session import work_root
+
+        work_root(self.spark)
+        for model in models:
+            self.__dict__[model] = getattr(self, model).checkpoint(eager=True)
+
+    def quality_gate(self, pin_shared: bool = True) -> DataFrame:
+        """All checks summarised in one frame.  The facts and marts several
+        checks read are computed once first (``pin``) unless already written."""
+        if pin_shared:
+            shared = ("staged_opps", "deduped_contacts", "opp_fact", "stage_fact", "lead_fact_wide",
+                      "funnel", "cohorts", "attribution", "metric_values")
+            self.pin(tuple(m for m in shared if not _is_materialized(self.__dict__.get(m))))
         return ck.quality_gate(self.checks())

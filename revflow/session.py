@@ -26,6 +26,7 @@ def local_session(app: str = "revflow", cores: int | str = "*", shuffle_partitio
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)

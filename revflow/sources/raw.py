@@ -80,10 +80,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one extract from ``root`` and project it onto its declared columns."""
-    schema = RAW_SCHEMAS[name]
-    df = spark.read.parquet(table_path(root, name))
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Read one extract from ``root`` under its declared schema.
+
+    Giving the schema skips footer inference; files are checked against the
+    declared types when they are landed (:mod:`revflow.sources.ingest`).
+    """
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
 
 
 class RawTables:
