@@ -115,11 +115,17 @@ def check_accepted_range(targets: Sequence[tuple[str, str, DataFrame, float | No
     return _union(parts)
 
 
+def check_expression(df: DataFrame, predicate: Column | str) -> DataFrame:
+    """Rows for which ``predicate`` is false (a null result passes)."""
+    cond = F.expr(predicate) if isinstance(predicate, str) else predicate
+    return df.filter(~F.coalesce(cond, F.lit(True)))
+
+
 def check_funnel_narrows(funnel: DataFrame) -> DataFrame:
     """Funnel rows where more leads reach a stage than reached the one before."""
-    return funnel.filter(
-        F.col("prior_stage_count").isNotNull() & (F.col("leads_reaching") > F.col("prior_stage_count"))
-    ).select("segment", "stage", "leads_reaching", "prior_stage_count")
+    return check_expression(funnel, "leads_reaching <= prior_stage_count").select(
+        "segment", "stage", "leads_reaching", "prior_stage_count"
+    )
 
 
 def check_golden_values(values: DataFrame, specs: Sequence[MetricSpec] = METRIC_CATALOG) -> DataFrame:

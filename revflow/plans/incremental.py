@@ -88,15 +88,19 @@ def merge_touch_batches(
     if not progress.exists(spark, landed + "/_SUCCESS"):
         _land_by_day(events.select(*TOUCH_COLUMNS), F.to_date("_synced_at"), landed)
     days = _batch_days(spark, landed)
-    done = [d for d in days if d not in _pending(spark, days, position)]
+    # Listed once; each batch prunes to its partitions.  The stored version of
+    # an id after earlier batches is the latest of its landed rows from those
+    # days, so the target itself is never re-listed or re-read.
+    all_rows = spark.read.parquet(landed)
     for n, day in enumerate(_pending(spark, days, position)):
         if stop_after is not None and n >= stop_after:
             return
-        batch = spark.read.parquet(f"{landed}/batch_day={day}").select(*TOUCH_COLUMNS)
-        latest = _merge_batch(batch, _read_days(spark, target, done) if done else None)
+        when = F.lit(day).cast("date")
+        batch = all_rows.filter(F.col("batch_day") == when).select(*TOUCH_COLUMNS)
+        earlier = all_rows.filter(F.col("batch_day") < when).select("event_id", "_synced_at")
+        latest = _merge_batch(batch, earlier if day != days[0] else None)
         latest.write.mode("overwrite").parquet(f"{target}/batch_day={day}")
         progress.write_position(spark, position, day)
-        done.append(day)
 
 
 def merged_touches(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -136,11 +140,13 @@ def update_spell_batches(
         ).parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     days = _batch_days(spark, landed)
+    all_rows = spark.read.parquet(landed)  # listed once; batches prune partitions
     for n, day in enumerate(_pending(spark, days, position)):
         if stop_after is not None and n >= stop_after:
             return
-        touched = spark.read.parquet(f"{landed}/batch_day={day}").select("opp_id").distinct()
-        so_far = _read_days(spark, landed, [d for d in days if d <= day]).join(touched, "opp_id", "left_semi")
+        when = F.lit(day).cast("date")
+        touched = all_rows.filter(F.col("batch_day") == when).select("opp_id").distinct()
+        so_far = all_rows.filter(F.col("batch_day") <= when).join(touched, "opp_id", "left_semi")
         spells = op.stage_spells(so_far, staged, cfg).select(*SPELL_COLUMNS)
         spells.write.mode("overwrite").parquet(f"{log}/batch_day={day}")
         progress.write_position(spark, position, day)

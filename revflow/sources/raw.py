@@ -88,6 +88,28 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read one extract delivered as header CSV: blank fields as null, ISO
+    dates and timestamps, ``true``/``false`` booleans."""
+    return (
+        spark.read.schema(RAW_SCHEMAS[name])
+        .option("header", "true")
+        .option("multiLine", "true")
+        .option("escape", '"')
+        .option("nullValue", "")
+        .option("dateFormat", "yyyy-MM-dd")
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .csv(path)
+    )
+
+
+def read_raw_table(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """Read an extract already landed as a catalog table, projected onto its
+    declared columns and types."""
+    df = spark.table(table)
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS[name].fields])
+
+
 class RawTables:
     """Lazily loaded raw extracts under one folder (or any mapping of frames).
 
@@ -104,6 +126,16 @@ class RawTables:
     def from_path(cls, spark: SparkSession, root: str) -> "RawTables":
         return cls(spark, lambda name: read_raw(spark, root, name))
 
+    @classmethod
+    def from_csv(cls, spark: SparkSession, root: str) -> "RawTables":
+        """Extracts delivered as ``root/<name>.csv``."""
+        return cls(spark, lambda name: read_raw_csv(spark, f"{root.rstrip('/')}/{name}.csv", name))
+
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str) -> "RawTables":
+        """Extracts landed as tables ``database.<name>``."""
+        return cls(spark, lambda name: read_raw_table(spark, f"{database}.{name}", name))
+
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "RawTables":
         def load(name: str) -> DataFrame:

@@ -48,3 +48,21 @@ def test_ingest_fails_without_writing_on_schema_mismatch(spark, scratch):
     import os
 
     assert not os.path.exists(f"{scratch}/staging")
+
+
+def test_raw_csv_round_trip(spark, scratch):
+    from revflow.sources.raw import RawTables
+    from revflow.sources.sinks import CSV_OPTIONS
+
+    rows = [opp("OPP-1", owner_id=None), opp("OPP-2", opp_amount=money(7.1))]
+    df = frame(spark, "crm_opportunities", rows)
+    df.coalesce(1).write.options(**CSV_OPTIONS).csv(f"{scratch}/crm_opportunities.csv")
+    back = RawTables.from_csv(spark, scratch).crm_opportunities
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_check_expression_reports_false_rows(spark):
+    from revflow.operators.checks import check_expression
+
+    df = spark.createDataFrame([(1, 2), (3, 2), (None, 1)], "a int, b int")
+    assert [tuple(r) for r in check_expression(df, "a <= b").collect()] == [(3, 2)]
