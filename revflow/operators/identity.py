@@ -6,9 +6,9 @@ Components are found by min-label propagation over the contact-key graph:
 every key takes the smallest label of its contacts, every contact the
 smallest label of its keys, and then each contact jumps to its label's label
 (pointer jumping, which shortens long chains geometrically).  Each round is
-two aggregates and two joins; the round's labels are checkpointed to the
-shared folder so lineage stays short and a lost executor recomputes only one
-round.  The driver sees only the count of labels that changed.
+two aggregates and two joins; the round's labels are written to the shared
+folder so lineage stays short and a lost executor recomputes only one round.
+The driver sees only the count of labels that changed.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revflow.session import work_root
+from revflow.session import written_copy
 
 
 def contact_links(contacts: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -35,9 +35,8 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -
 
     ``edges`` are (hs_contact_id, link_key) pairs of a bipartite graph.
     """
-    spark = nodes.sparkSession
-    work_root(spark)  # makes sure a checkpoint folder is set
-    labels = nodes.select("hs_contact_id", F.col("hs_contact_id").alias("label")).distinct().checkpoint()
+    edges = written_copy(edges, "links")
+    labels = written_copy(nodes.select("hs_contact_id", F.col("hs_contact_id").alias("label")).distinct(), "labels")
     for _ in range(max_rounds):
         key_label = edges.join(labels, "hs_contact_id").groupBy("link_key").agg(F.min("label").alias("key_label"))
         via_keys = edges.join(key_label, "link_key").groupBy("hs_contact_id").agg(F.min("key_label").alias("cand"))
@@ -45,9 +44,12 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -
             "hs_contact_id", F.least("label", F.coalesce("cand", "label")).alias("label")
         )
         parent = hop.select(F.col("hs_contact_id").alias("label"), F.col("label").alias("grand"))
-        jumped = hop.join(parent, "label", "left").select(
-            "hs_contact_id", F.least("label", F.coalesce("grand", "label")).alias("label")
-        ).checkpoint()
+        jumped = written_copy(
+            hop.join(parent, "label", "left").select(
+                "hs_contact_id", F.least("label", F.coalesce("grand", "label")).alias("label")
+            ),
+            "labels",
+        )
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "hs_contact_id").filter(
             F.col("label") != F.col("old")
         ).limit(1).count()

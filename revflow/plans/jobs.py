@@ -35,8 +35,8 @@ KPI_FACTS = ("opp_fact", "lead_fact_wide")
 
 
 def _wh_kpis(spark: SparkSession, root: str) -> Warehouse:
-    """A warehouse whose deal and lead facts are computed once (checkpointed),
-    for jobs whose plans read them through many branches."""
+    """A warehouse whose deal and lead facts are computed once (written to the
+    shared folder), for jobs whose plans read them through many branches."""
     wh = _wh(spark, root)
     wh.pin(KPI_FACTS)
     return wh

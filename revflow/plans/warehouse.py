@@ -290,13 +290,12 @@ class Warehouse:
         return {name: build() for name, build in self.check_builders().items()}
 
     def pin(self, models: tuple[str, ...]) -> None:
-        """Compute the given models once and keep them, checkpointed to the
-        shared folder, for the models built after (cuts lineage too)."""
-        from revflow.session import work_root
+        """Compute the given models once, written to the shared folder, and
+        build later models from the written tables (cuts lineage too)."""
+        from revflow.session import written_copy
 
-        work_root(self.spark)
         for model in models:
-            self.__dict__[model] = getattr(self, model).checkpoint(eager=True)
+            self.__dict__[model] = written_copy(getattr(self, model), model)
 
     def quality_gate(self, pin_shared: bool = True) -> DataFrame:
         """All checks summarised in one frame.  The facts and marts several

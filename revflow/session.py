@@ -53,3 +53,15 @@ def work_root(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def written_copy(df, label: str):
+    """Write ``df`` once as Parquet under the shared work folder and return the
+    table read back: later plans start from it (short lineage, computed once,
+    and safe to recompute if an executor is lost)."""
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/revflow/written/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
