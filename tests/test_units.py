@@ -277,3 +277,15 @@ def test_attribution_first_and_last_credit(spark):
     last = {r.event_id: r.credit for r in attr.last_touch_credit(touches).collect()}
     assert first == {"E1": Decimal("10.00"), "E2": Decimal("0.00")}
     assert last == {"E1": Decimal("0.00"), "E2": Decimal("10.00")}
+
+
+def test_null_crm_ids_never_match_a_touch(spark):
+    leads = spark.createDataFrame(
+        [("HS-1", "L-1"), ("HS-2", None), ("HS-3", None)], "lead_id string, sf_lead_id string"
+    )
+    touches = spark.createDataFrame(
+        [("L-1", ts("2026-01-01 10:00:00")), (None, ts("2026-01-02 10:00:00"))],
+        "lead_id string, first_activity_at_utc timestamp_ntz",
+    )
+    got = sorted((r.lead_id, r.first_activity_at_utc) for r in ld.attach_first_touch(leads, touches).collect())
+    assert got == [("HS-1", ts("2026-01-01 10:00:00")), ("HS-2", None), ("HS-3", None)]
