@@ -11,8 +11,6 @@ from revflow.session import local_session
 def spark():
     session = local_session("revflow-tests", cores="*", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="revflow-tests-"))
     yield session
 
 
