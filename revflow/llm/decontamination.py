@@ -103,12 +103,13 @@ def mark_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     by_doc = exact.groupBy("doc").agg(F.collect_list(F.struct("start", "terms", "items")).alias("found"))
     kept = docs.drop("contamination")
     joined = kept.join(by_doc.withColumnRenamed("doc", "_doc").withColumnRenamed("found", "_found"), F.col(id_col) == F.col("_doc"), "left")
-    # Only texts with a candidate are cut into words again, to confirm it.
+    same = lambda w, p: F.forall(F.sequence(F.lit(0), F.size(p["terms"]) - 1), lambda k: F.get(w, p["start"] + k) == F.get(p["terms"], k))
+    # The document's own words confirm each candidate.
     confirmed = F.transform(
         F.array(words(text_col)),
         lambda w: F.struct(
             F.size(w).alias("n_words"),
-            F.array_sort(F.filter(F.coalesce("_found", F.array()), lambda p: F.slice(w, p["start"] + 1, F.size(p["terms"])) == p["terms"])).alias("found"),
+            F.array_sort(F.filter(F.coalesce("_found", F.array()), lambda p: F.coalesce(same(w, p), F.lit(False)))).alias("found"),
         ),
     )[0]
     marked = joined.withColumn("_hits", confirmed)

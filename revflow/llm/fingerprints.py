@@ -48,8 +48,10 @@ def marks(text: Column | str) -> Column:
     # The upper bits of a hash in front of a position that is smaller the later it is.
     packed = lambda hashed, at: F.shiftleft(F.shiftrightunsigned(hashed, _POSITION_BITS + 1), _POSITION_BITS) + (F.lit(_LAST) - at)
     steps = lambda held, size: F.sequence(F.lit(1), F.greatest(F.size(held) - size + 1, F.lit(1)))
-    grams = lambda words: F.transform(steps(words, GRAM), lambda at: packed(F.xxhash64(F.slice(words, at, GRAM)), at))
-    chosen = lambda hashes: F.array_distinct(F.transform(steps(hashes, WINDOW), lambda at: F.array_min(F.slice(hashes, at, WINDOW))))
+    # Single elements are fetched in constant time; a slice would copy the whole array.
+    run = lambda held, at, size: [F.get(held, at + (k - 1)) for k in range(size)]
+    grams = lambda words: F.transform(steps(words, GRAM), lambda at: packed(F.xxhash64(*run(words, at, GRAM)), at))
+    chosen = lambda hashes: F.array_distinct(F.transform(steps(hashes, WINDOW), lambda at: F.least(*run(hashes, at, WINDOW))))
     whole = F.when(text != "", F.array(packed(F.xxhash64(text), F.lit(1)))).otherwise(F.array().cast("array<bigint>"))
     words = F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0))
     return _with(words, lambda words: F.when(F.size(words) > 0, _with(grams(words), chosen)).otherwise(whole))
@@ -93,9 +95,13 @@ def by_successor(rows: DataFrame, id_col: str) -> DataFrame:
     ranges = max(1, min(MOST_BLOCKS, rows.count() // BLOCK_ROWS))
     shares = [k / ranges for k in range(1, ranges)]
     cuts = rows.agg(F.percentile_approx(id_col, shares, 20 * ranges).alias("cuts")).first()["cuts"] if shares else []
-    splits = [-float("inf"), *sorted({float(c) for c in cuts or []}), float("inf")]
-    placed = rows.withColumn("_at", F.coalesce(F.col(id_col).cast("double"), F.lit(-1e300)))
-    dealt = Bucketizer(splits=splits, inputCol="_at", outputCol="_range").transform(placed).drop("_at")
+    inner = sorted({float(c) for c in cuts or []})
+    if inner:
+        placed = rows.withColumn("_at", F.coalesce(F.col(id_col).cast("double"), F.lit(-1e300)))
+        splits = [-float("inf"), *inner, float("inf")]
+        dealt = Bucketizer(splits=splits, inputCol="_at", outputCol="_range").transform(placed).drop("_at")
+    else:
+        dealt = rows.withColumn("_range", F.lit(0.0))
     firsts = written_copy(dealt.groupBy("_range").agg(F.max(id_col).alias("_first")), "range-starts")
     falling = Window.orderBy(F.desc("_range"))  # over one row per range
     lowest = F.min("_range").over(Window.partitionBy(F.lit(0)))

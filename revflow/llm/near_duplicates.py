@@ -8,9 +8,9 @@ share a sketch are candidates, and an alignment of their shingles, restricted
 to the band of offsets that a near copy can have, decides.
 
 Copies that differ at most in case and punctuation are folded first.  In each
-group of candidates only the one that shares most sketches with others is
-compared with the rest; the triangle inequality then tells who may still have
-a partner among the rest, and only they go on.  A family of thousands of copies
+group of candidates the one that shares most sketches with others is compared
+with the rest; the triangle inequality then tells who may still have a partner
+among the rest, and only they go on.  A family of thousands of copies
 costs one comparison each, and no link is given up for speed.
 """
 
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revflow.functions.components import connected_components
@@ -171,30 +171,37 @@ def _compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _links(groups: DataFrame, docs: DataFrame) -> DataFrame | None:
-    """All links among candidates: ``groups`` has ``key``, ``id`` and ``support``."""
-    known = None
+    """All links among candidates: ``groups`` has ``key``, ``id`` and ``support``.
+
+    In every round the best supported members of each group, its hubs, are
+    compared with the others and then leave it.  Their number doubles from
+    round to round, so a group of n members is done in about log2(n) rounds.
+    """
+    known, hubs = None, 1
     while True:
-        hub = groups.groupBy("key").agg(
-            F.max(F.struct("support", "id"))["id"].alias("hub"), F.count(F.lit(1)).alias("n")
-        ).filter("n > 1").drop("n")
+        best = Window.partitionBy("key").orderBy(F.desc("support"), "id")
+        hub = groups.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= hubs).select("key", F.col("id").alias("hub"))
+        hub = written_copy(hub, "hubs")
         tried = groups.join(hub, "key").filter("id != hub").withColumns({"a": F.least("id", "hub"), "b": F.greatest("id", "hub")})
         tried = written_copy(tried, "tried")
         if tried.isEmpty():
             return known
         pairs = tried.select("a", "b").distinct()
         new = _compared(pairs if known is None else pairs.join(known, ["a", "b"], "left_anti"), docs)
-        new = written_copy(new, "compared")
-        known = new if known is None else known.unionByName(new)
+        known = written_copy(new if known is None else known.unionByName(new), "compared")
         judged = tried.join(known, ["a", "b"])
         failed = F.col("similarity") < SIMILARITY
-        # Jaccard distances obey the triangle inequality: whoever is closer to the hub than the
-        # nearest failure by more than the threshold cannot be linked to any failure.
-        nearest = judged.filter(failed).groupBy("key").agg(F.min(1 - F.col("loose")).alias("nearest"))
+        # Jaccard distances obey the triangle inequality: a member linked to a hub, and closer to it
+        # than the hub's nearest failure by more than the threshold, cannot be linked to any failure.
+        nearest = judged.filter(failed).groupBy("key", "hub").agg(F.min(1 - F.col("loose")).alias("nearest"))
+        settled = ~failed & (F.col("nearest").isNull() | (1 - F.col("similarity") + (1 - SIMILARITY) < F.col("nearest") - 1e-9))
+        left = judged.join(nearest, ["key", "hub"], "left").groupBy("key", "id").agg(
+            F.bool_or(settled).alias("settled"), F.first("support").alias("support")
+        )
         groups = written_copy(
-            judged.join(nearest, "key").filter(failed | (1 - F.col("similarity") + (1 - SIMILARITY) >= F.col("nearest") - 1e-9))
-            .select("key", "id", "support"),
-            "undecided",
+            left.filter(~F.col("settled")).drop("settled").join(hub.withColumnRenamed("hub", "id"), ["key", "id"], "left_anti"), "undecided"
         )
+        hubs *= 2
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
