@@ -9,9 +9,9 @@ to the band of offsets that a near copy can have, decides.
 
 Copies that differ at most in case and punctuation are folded first.  In each
 group of candidates the one that shares most sketches with others is compared
-with the rest; the triangle inequality then tells who may still have a partner
-among the rest, and only they go on.  A family of thousands of copies
-costs one comparison each, and no link is given up for speed.
+with the rest, and only texts that are not yet connected go on to be compared
+with others.  A family of thousands of copies costs about one comparison each,
+and no two texts stay apart without having been compared.
 """
 
 from __future__ import annotations
@@ -170,46 +170,46 @@ def _compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInPandas(compare, f"a {kind}, b {kind}, similarity double, loose double")
 
 
-def _links(groups: DataFrame, docs: DataFrame) -> DataFrame | None:
-    """All links among candidates: ``groups`` has ``key``, ``id`` and ``support``.
+def _components(groups: DataFrame, docs: DataFrame) -> DataFrame | None:
+    """``id`` and ``component`` of linked candidates; None if there are no candidates.
 
-    In every round the best supported members of each group, its hubs, are
-    compared with the others and then leave it.  Their number doubles from
-    round to round, so a group of n members is done in about log2(n) rounds.
+    ``groups`` has ``key``, ``id`` and ``support``.  In every round the best
+    supported members of each group, its hubs, are compared with all others that
+    are not yet connected to them, and then leave it.  Groups whose members are
+    all connected are done.  The number of hubs doubles from round to round, so
+    a group of n members takes at most about log2(n) rounds.
     """
-    known, hubs = None, 1
+    known, components, hubs = None, None, 1
+    groups = groups.withColumn("component", F.col("id"))
     while True:
         best = Window.partitionBy("key").orderBy(F.desc("support"), "id")
-        hub = groups.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= hubs).select("key", F.col("id").alias("hub"))
-        hub = written_copy(hub, "hubs")
-        tried = groups.join(hub, "key").filter("id != hub").withColumns({"a": F.least("id", "hub"), "b": F.greatest("id", "hub")})
-        tried = written_copy(tried, "tried")
-        if tried.isEmpty():
-            return known
-        pairs = tried.select("a", "b").distinct()
-        new = _compared(pairs if known is None else pairs.join(known, ["a", "b"], "left_anti"), docs)
-        known = written_copy(new if known is None else known.unionByName(new), "compared")
-        judged = tried.join(known, ["a", "b"])
-        failed = F.col("similarity") < SIMILARITY
-        # Jaccard distances obey the triangle inequality: a member linked to a hub, and closer to it
-        # than the hub's nearest failure by more than the threshold, cannot be linked to any failure.
-        nearest = judged.filter(failed).groupBy("key", "hub").agg(F.min(1 - F.col("loose")).alias("nearest"))
-        settled = ~failed & (F.col("nearest").isNull() | (1 - F.col("similarity") + (1 - SIMILARITY) < F.col("nearest") - 1e-9))
-        left = judged.join(nearest, ["key", "hub"], "left").groupBy("key", "id").agg(
-            F.bool_or(settled).alias("settled"), F.first("support").alias("support")
-        )
-        groups = written_copy(
-            left.filter(~F.col("settled")).drop("settled").join(hub.withColumnRenamed("hub", "id"), ["key", "id"], "left_anti"), "undecided"
-        )
+        hub = groups.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= hubs)
+        hub = written_copy(hub.select("key", F.col("id").alias("hub"), F.col("component").alias("near")), "hubs")
+        tried = groups.join(hub, "key").filter("component != near")
+        tried = tried.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+        tried = written_copy(tried if known is None else tried.join(known, ["a", "b"], "left_anti"), "tried")
+        if not tried.isEmpty():
+            new = _compared(tried, docs)
+            known = written_copy(new if known is None else known.unionByName(new), "compared")
+            components = connected_components(known.filter(F.col("similarity") >= SIMILARITY))
+        rest = groups.join(hub.select("key", F.col("hub").alias("id")), ["key", "id"], "left_anti").select("key", "id", "support")
+        if components is not None:
+            rest = rest.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        else:
+            rest = rest.withColumn("component", F.col("id"))
+        rest = written_copy(rest, "undecided")
+        apart = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
+        groups = written_copy(rest.join(apart.select("key"), "key", "left_semi"), "undecided")
+        if groups.isEmpty():
+            return components
         hubs *= 2
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``class_id`` and ``links`` for every row of ``docs``.
+    """``id_col`` and ``class_id`` for every row of ``docs``.
 
     ``class_id`` is the smallest id that chains of links of similarity 0.8 or
-    more connect to the document; ``links`` counts its text's links to texts of
-    other wording, its hubs.  Texts of the same words are one class.  Texts
+    more connect to the document.  Texts of the same words are one class.  Texts
     without words are copies only if equal; null and empty texts are copies of
     nothing.  Rows that repeat an id share its class.
     """
@@ -221,16 +221,12 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     groups = written_copy(keyed.join(shared, "key"), "candidate-groups")
     support = groups.groupBy("id").agg(F.sum("n").alias("support"))
-    compared = _links(groups.drop("n").join(support, "id"), docs)
+    found = _components(groups.drop("n").join(support, "id"), docs)
     named = table.select("id", "copy").join(first.select("copy", "first"), "copy", "left").select("id", F.coalesce("first", "id").alias("first"))
-    if compared is None:
-        return named.select(F.col("id").alias(id_col), F.col("first").alias("class_id"), F.lit(0).cast("long").alias("links"))
-    links = written_copy(compared.filter(F.col("similarity") >= SIMILARITY).select("a", "b"), "links")
-    degree = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count(F.lit(1)).alias("links"))
-    classes = connected_components(links).withColumnRenamed("id", "first").join(degree, "first")
-    return named.join(classes, "first", "left").select(
-        F.col("id").alias(id_col), F.coalesce("component", "first").alias("class_id"), F.coalesce("links", F.lit(0)).cast("long").alias("links")
-    )
+    if found is None:
+        return named.select(F.col("id").alias(id_col), F.col("first").alias("class_id"))
+    classes = found.withColumnRenamed("id", "first")
+    return named.join(classes, "first", "left").select(F.col("id").alias(id_col), F.coalesce("component", "first").alias("class_id"))
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
