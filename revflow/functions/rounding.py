@@ -16,8 +16,8 @@ def _col(c: Column | str) -> Column:
 
 
 def _floor_div(n: Column, d: Column) -> Column:
-    # Exact integer floor division for non-negative n and positive d.
-    return ((n - F.pmod(n, d)) / d).cast("long")
+    # Exact integer division for non-negative n and positive d of up to 38 digits.
+    return F.when(d > 0, F.call_function("div", n.cast("decimal(38,0)"), d.cast("decimal(38,0)")))
 
 
 def ratio_half_up(num: Column | str, den: Column | str, digits: int) -> Column:
@@ -26,8 +26,8 @@ def ratio_half_up(num: Column | str, den: Column | str, digits: int) -> Column:
     ``num`` and ``den`` are whole numbers with ``num >= 0``; a zero or null
     denominator gives null.
     """
-    n = _col(num).cast("long")
-    d = _col(den).cast("long")
+    n = _col(num).cast("decimal(20,0)")
+    d = _col(den).cast("decimal(20,0)")
     scale = 10 ** digits
     q = _floor_div(n * (2 * scale) + d, d * 2)
     return F.when(d > 0, q / F.lit(float(scale)))
@@ -60,9 +60,9 @@ def money_share(amount: Column | str, k: Column | str, n: Column | str) -> Colum
     Used for linear credit: a deal's ``k`` touches in one campaign out of
     ``n`` touches in total.
     """
-    cents = (_col(amount).cast("decimal(20,2)") * 100).cast("long")
-    kk = _col(k).cast("long")
-    nn = _col(n).cast("long")
+    cents = (_col(amount).cast("decimal(20,2)") * 100).cast("decimal(20,0)")
+    kk = _col(k).cast("decimal(12,0)")
+    nn = _col(n).cast("decimal(12,0)")
     q = _floor_div(cents * kk * 2 + nn, nn * 2)
     return (q.cast("decimal(20,0)") / 100).cast("decimal(18,2)")
 

@@ -30,14 +30,14 @@ def contact_links(contacts: DataFrame, crosswalk: DataFrame) -> DataFrame:
     return by_email.unionByName(by_lead).distinct()
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node (``hs_contact_id``) with the smallest id in its component.
 
     ``edges`` are (hs_contact_id, link_key) pairs of a bipartite graph.
     """
     edges = written_copy(edges, "links")
     labels = written_copy(nodes.select("hs_contact_id", F.col("hs_contact_id").alias("label")).distinct(), "labels")
-    for _ in range(max_rounds):
+    while True:  # labels only fall, so this ends
         key_label = edges.join(labels, "hs_contact_id").groupBy("link_key").agg(F.min("label").alias("key_label"))
         via_keys = edges.join(key_label, "link_key").groupBy("hs_contact_id").agg(F.min("key_label").alias("cand"))
         hop = labels.join(via_keys, "hs_contact_id", "left").select(
@@ -56,7 +56,6 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"identity labels did not settle in {max_rounds} rounds")
 
 
 def identity_clusters(contacts: DataFrame, crosswalk: DataFrame) -> DataFrame:

@@ -1,24 +1,17 @@
 -- needs: _lead_fact_wide
-SELECT cohort_month, segment, months_since, cohort_size, reached_sal, reached_sql,
-       reached_opportunity, reached_won,
-       ((2 * reached_opportunity * 10000 + cohort_size) // (2 * cohort_size)) / 10000.0 AS pct_reached_opportunity,
-       ((2 * reached_won * 10000 + cohort_size) // (2 * cohort_size)) / 10000.0 AS pct_reached_won
-FROM (
-  SELECT l.cohort_month, CASE WHEN grouping(l.segment) = 1 THEN 'All' ELSE l.segment END AS segment,
-         CAST(n.m AS INTEGER) AS months_since,
-         count(*) AS cohort_size,
-         count(*) FILTER (WHERE l.m_sal <= n.m) AS reached_sal,
-         count(*) FILTER (WHERE l.m_sql <= n.m) AS reached_sql,
-         count(*) FILTER (WHERE l.m_opp <= n.m) AS reached_opportunity,
-         count(*) FILTER (WHERE l.m_won <= n.m) AS reached_won
-  FROM (
-    SELECT CAST(date_trunc('month', mql_at) AS DATE) AS cohort_month, segment,
-           date_diff('month', mql_at, sal_at) AS m_sal, date_diff('month', mql_at, sql_at) AS m_sql,
-           date_diff('month', mql_at, opp_at) AS m_opp,
-           CASE WHEN is_won THEN date_diff('month', mql_at, CAST(close_date AS TIMESTAMP)) END AS m_won
-    FROM _lead_fact_wide WHERE is_mql
-  ) AS l
-  CROSS JOIN range(0, 7) AS n(m)
-  GROUP BY GROUPING SETS ((l.cohort_month, l.segment, n.m), (l.cohort_month, n.m))
+WITH month_offset AS (SELECT unnest(range(0, 7)) AS n),
+member AS (
+  SELECT date_trunc('month', mql_at)::DATE AS started, unnest([segment, 'All']) AS segment,
+         date_diff('month', mql_at, sal_at) AS to_sal, date_diff('month', mql_at, sql_at) AS to_sql,
+         date_diff('month', mql_at, opp_at) AS to_deal,
+         CASE WHEN is_won THEN date_diff('month', mql_at, close_date::TIMESTAMP) END AS to_win
+  FROM _lead_fact_wide WHERE is_mql
 )
-WHERE cohort_month + to_months(CAST(months_since AS INTEGER)) <= DATE '2026-04-01'
+SELECT started AS cohort_month, segment, n::INT AS months_since, count(*) AS cohort_size,
+       count(*) FILTER (to_sal <= n) AS reached_sal, count(*) FILTER (to_sql <= n) AS reached_sql,
+       count(*) FILTER (to_deal <= n) AS reached_opportunity, count(*) FILTER (to_win <= n) AS reached_won,
+       ((20000 * count(*) FILTER (to_deal <= n) + count(*)) // (2 * count(*))) / 10000.0::DOUBLE AS pct_reached_opportunity,
+       ((20000 * count(*) FILTER (to_win <= n) + count(*)) // (2 * count(*))) / 10000.0::DOUBLE AS pct_reached_won
+FROM member, month_offset
+WHERE started + to_months(n::INT) <= DATE '2026-04-01'
+GROUP BY started, segment, n

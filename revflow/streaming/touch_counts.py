@@ -1,11 +1,9 @@
 """Running touch counts per campaign and event day, from a stream of touches.
 
-Re-delivered touches are dropped with a watermarked deduplication on
-(event id, sync time): copies carry the same sync time and the stream is in
-sync-time order, so the deduplication state can be evicted once the
-watermark passes.  Touches arriving days late still count in their own
-event day: the per-(day, campaign, contact) counts keep state without an
-event-time watermark.  Each micro-batch's updated counts are written under
+Re-delivered touches are dropped by event id.  Files may arrive in any order
+and copies at any time, so neither the ids seen nor the counts are ever
+evicted: the state grows with the number of touches, in the checkpoint folder.
+Each micro-batch's updated counts are written under
 its batch id (a replayed batch overwrites its own output), so a restart from
 the checkpoint never double counts.  The final counts read the latest value
 per key.
@@ -19,21 +17,14 @@ from pyspark.sql import functions as F
 from revflow.sources import progress
 from revflow.streaming.sources import stream_table
 
-# How far behind the newest sync time a re-delivered copy may still arrive.
-REDELIVERY_WINDOW = "2 days"
-
-
 def touch_count_updates(touches: DataFrame) -> DataFrame:
     """Streaming plan: distinct touches per (event_day, campaign, contact)."""
     rows = touches.filter(F.col("event_at_utc").isNotNull()).select(
         "event_id", "hs_contact_id",
-        # Watermarks need an instant; the naive sync time maps to one monotonically
-        # (up to an hour at clock changes, far inside the window).
-        F.col("_synced_at").cast("timestamp_ltz").alias("_synced_at"),
         F.to_date("event_at_utc").alias("event_day"),
         F.lower(F.trim("campaign")).alias("campaign"),
     )
-    unique = rows.withWatermark("_synced_at", REDELIVERY_WINDOW).dropDuplicates(["event_id", "_synced_at"])
+    unique = rows.dropDuplicates(["event_id"])
     return unique.groupBy("event_day", "campaign", "hs_contact_id").agg(F.count(F.lit(1)).alias("touches"))
 
 

@@ -24,4 +24,4 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "marketing_events" not in plan
     assert "opp_name" in plan  # the dedupe key is read
-    assert "source_sf_lead_id" not in plan.split("ReadSchema")[-1] or True
+    assert "source_sf_lead_id" not in plan.split("ReadSchema")[-1]

@@ -289,3 +289,28 @@ def test_null_crm_ids_never_match_a_touch(spark):
     )
     got = sorted((r.lead_id, r.first_activity_at_utc) for r in ld.attach_first_touch(leads, touches).collect())
     assert got == [("HS-1", ts("2026-01-01 10:00:00")), ("HS-2", None), ("HS-3", None)]
+
+
+def test_rounding_is_exact_far_beyond_doubles(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from revflow.functions.rounding import money_ratio_half_up, money_share
+
+    rows = [(Decimal("9007199254740.93"), 1234567, 7654321), (Decimal("99999999999999.99"), 1, 3), (Decimal("0.05"), 1, 10)]
+    df = spark.createDataFrame(rows, "amount decimal(18,2), k long, n long")
+    got = [r[0] for r in df.select(money_share("amount", "k", "n")).collect()]
+    assert got == [(a * k / n).quantize(Decimal("0.01"), ROUND_HALF_UP) for a, k, n in rows]
+    gap = spark.createDataFrame([(Decimal("10000000000000.00"), Decimal("4000000000000.00"))], "a decimal(18,2), b decimal(18,2)")
+    assert gap.select(money_ratio_half_up("a", "b", 4)).first()[0] == 2.5
+
+
+def test_approved_run_passes_and_a_shifted_kpi_is_reported(spark):
+    from revflow.operators.checks import check_golden_values
+    from revflow.operators.metrics import METRIC_CATALOG, approved_catalog
+
+    rows = [(s.name, "window", "All", 10.0) for s in METRIC_CATALOG]
+    values = spark.createDataFrame(rows, "metric_name string, grain string, segment string, value double")
+    approved = approved_catalog(values)
+    assert check_golden_values(values, approved).count() == 0
+    shifted = values.replace(10.0, 12.0).filter("metric_name = 'win_rate'").union(values.filter("metric_name != 'win_rate'"))
+    assert [r.metric_name for r in check_golden_values(shifted, approved).collect()] == ["win_rate"]
