@@ -82,9 +82,9 @@ def phrase_candidates(docs: DataFrame, phrases: DataFrame, id_col: str = "doc_id
         cell = lambda shift: F.floor((F.col("start") + shift) / (2 * slack + 1)) * 2 + F.lit(1 if shift else 0)
         shifted = shifted.withColumn("cell", F.explode(F.array(cell(0), cell(slack))))
         near = shifted.groupBy("doc", "phrase", "cell").agg(
-            F.min("start").alias("start"), F.bit_or(F.shiftleft(F.lit(1).cast("long"), F.col("place"))).alias("places"), F.first("needed").alias("needed")
+            F.min("start").alias("start"), F.count_distinct("place").alias("places"), F.first("needed").alias("needed")
         )
-        return near.filter(F.bit_count("places") == F.col("needed")).groupBy("doc", "phrase").agg(F.min("start").alias("start"))
+        return near.filter("places = needed").groupBy("doc", "phrase").agg(F.min("start").alias("start"))
     return (
         shifted.filter("start >= 0").groupBy("doc", "phrase", "start")
         .agg(F.count(F.lit(1)).alias("n"), F.first("needed").alias("needed")).filter("n >= needed").drop("n", "needed")
