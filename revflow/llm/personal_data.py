@@ -302,12 +302,13 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")
     marked = mark_personal_data(docs, learn_field(docs)).select("doc_id", "personal_data")
     base = F.filter("personal_data", lambda s: s["by_pattern"])
+    of_kind = lambda kind: lambda s: s["kind"] == kind  # a second parameter would be the element's index
     written = lambda spans: F.array_join(
         F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
     )
     return marked.select(
         "doc_id",
-        *[F.size(F.filter(base, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS],
+        *[F.size(F.filter(base, of_kind(k))).cast("long").alias(f"n_{k}") for k in KINDS],
         F.sha2(written(base), 256).alias("base_sha256"),
         written(F.col("personal_data")).alias("spans"),
     )
