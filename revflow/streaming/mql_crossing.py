@@ -1,27 +1,42 @@
 """First MQL crossing per contact, from a stream of lead-score changes.
 
-Per contact the stream keeps the earliest change time at or above the
-threshold (a streaming min aggregate in the state store).  Update mode emits
-a contact when it first crosses and again only if an earlier crossing
-arrives later; the sink keeps one row per contact, so a contact is never
-listed twice.  Each micro-batch writes under its batch id, making replays
-after a restart idempotent.
+Per contact the stream's state keeps the earliest change time at or above the
+threshold.  A contact is emitted once, as a ``crossing``, when its first such
+change arrives.  If an earlier one arrives later, the new time is written as a
+``correction``, apart from the crossings.  Each micro-batch writes under its
+batch id, making replays after a restart idempotent.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from revflow.sources import progress
 from revflow.streaming.sources import stream_table
 
+EMITTED = "hs_contact_id string, mql_at timestamp_ntz, kind string"
+
+
+def _earliest(key: tuple, changes: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    at = min(c["changed_at"].min() for c in changes)
+    micros = at.value // 1000
+    if state.exists and state.get[0] <= micros:
+        return
+    kind = "correction" if state.exists else "crossing"
+    state.update((micros,))
+    yield pd.DataFrame({"hs_contact_id": [key[0]], "mql_at": [at], "kind": [kind]})
+
 
 def crossing_updates(scores: DataFrame, threshold: int) -> DataFrame:
-    return (
-        scores.filter((F.col("new_score") >= threshold) & F.col("changed_at").isNotNull())
-        .groupBy("hs_contact_id")
-        .agg(F.min("changed_at").alias("mql_at"))
+    """New crossings, and earlier times found for known ones."""
+    reached = scores.filter((F.col("new_score") >= threshold) & F.col("changed_at").isNotNull())
+    return reached.select("hs_contact_id", "changed_at").groupBy("hs_contact_id").applyInPandasWithState(
+        _earliest, EMITTED, "micros long", "update", GroupStateTimeout.NoTimeout
     )
 
 
@@ -32,9 +47,7 @@ def run_mql_crossing(
     updates = crossing_updates(stream_table(spark, source, "lead_score_history", files_per_batch), threshold)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{out_dir}/updates/batch_id={batch_id}"
-        )
+        batch.write.mode("overwrite").partitionBy("kind").parquet(f"{out_dir}/emitted/batch_id={batch_id}")
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -52,9 +65,14 @@ def run_mql_crossing(
         query.stop()
 
 
+def emitted_updates(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Everything the stream has written: one ``crossing`` per contact, and ``correction`` rows."""
+    batches = [f"{out_dir}/emitted/{n}" for n in progress.list_names(spark, f"{out_dir}/emitted") if n.startswith("batch_id=")]
+    if not batches:
+        return spark.createDataFrame([], EMITTED)
+    return spark.read.schema(EMITTED).option("basePath", f"{out_dir}/emitted").parquet(*batches).select("hs_contact_id", "mql_at", "kind")
+
+
 def mql_crossing_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per contact: its earliest crossing seen on the stream."""
-    if not progress.exists(spark, f"{out_dir}/updates"):
-        return spark.createDataFrame([], "hs_contact_id string, mql_at timestamp_ntz")
-    log = spark.read.parquet(f"{out_dir}/updates")
-    return log.groupBy("hs_contact_id").agg(F.min("mql_at").alias("mql_at"))
+    return emitted_updates(spark, out_dir).groupBy("hs_contact_id").agg(F.min("mql_at").alias("mql_at"))

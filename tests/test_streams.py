@@ -6,7 +6,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from helpers import frame
-from revflow.streaming.mql_crossing import mql_crossing_result, run_mql_crossing
+from revflow.streaming.mql_crossing import emitted_updates, mql_crossing_result, run_mql_crossing
 from revflow.streaming.touch_counts import run_touch_counts, touch_counts_result
 
 
@@ -64,3 +64,9 @@ def test_mql_crossing_out_of_order_and_restart(spark, scratch):
     run_mql_crossing(spark, src, out, files_per_batch=1)  # nothing new: no re-emission
     got = sorted(tuple(r) for r in mql_crossing_result(spark, out).collect())
     assert got == [("HS-1", dt.datetime(2026, 1, 5)), ("HS-3", dt.datetime(2026, 1, 9))]
+    emitted = sorted((r.kind, r.hs_contact_id, r.mql_at) for r in emitted_updates(spark, out).collect())
+    assert emitted == [
+        ("correction", "HS-1", dt.datetime(2026, 1, 5)),
+        ("crossing", "HS-1", dt.datetime(2026, 2, 1)),
+        ("crossing", "HS-3", dt.datetime(2026, 1, 9)),
+    ]
