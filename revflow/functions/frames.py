@@ -25,6 +25,12 @@ def keep_first(df: DataFrame, keys: Sequence[Column | str], order: Sequence[Colu
     )
 
 
+def _in_cells(df: DataFrame, group: Sequence[str], bucket: Column) -> DataFrame:
+    """``df`` with ``_cell``, its group and bucket.  A struct is never null and
+    equals one with nulls in the same places, so joins on it keep null keys."""
+    return df.withColumn("_cell", F.struct(F.struct(*group).alias("group"), bucket.cast("long").alias("bucket")))
+
+
 def rank_in_group(
     df: DataFrame,
     group: Sequence[str],
@@ -40,20 +46,22 @@ def rank_in_group(
     numbered inside each (group, bucket) cell, and each cell is shifted by
     the row count of the group's earlier cells; that count comes from a
     map-side-combined aggregate.  A group holding a third of all rows is thus
-    spread over as many tasks as it has buckets.  Adds ``name`` (long) and
-    ``_bucket`` columns.
+    spread over as many tasks as it has buckets.  Rows with null in a group
+    column form a group like any other.  Adds ``name`` (long) and ``_bucket``
+    columns.
     """
-    keyed = df.withColumn("_bucket", bucket.cast("long"))
-    cells = keyed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_cell_rows"))
-    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    keyed = _in_cells(df, group, bucket)
+    cells = keyed.groupBy("_cell").agg(F.count(F.lit(1)).alias("_cell_rows"))
+    before = Window.partitionBy("_cell.group").orderBy("_cell.bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = cells.select(
-        *group, "_bucket", F.coalesce(F.sum("_cell_rows").over(before), F.lit(0)).alias("_offset")
+        "_cell", F.coalesce(F.sum("_cell_rows").over(before), F.lit(0)).alias("_offset")
     )
     local = keyed.withColumn(
-        "_local_rank", F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(*order))
+        "_local_rank", F.row_number().over(Window.partitionBy("_cell").orderBy(*order))
     )
-    return local.join(offsets, [*group, "_bucket"], "inner").select(
-        *[c for c in local.columns if c != "_local_rank"],
+    return local.join(offsets, "_cell", "inner").select(
+        *df.columns,
+        F.col("_cell.bucket").alias("_bucket"),
         (F.col("_offset") + F.col("_local_rank")).cast("long").alias(name),
     )
 
@@ -129,16 +137,16 @@ def next_in_group(
     cell, found on the small per-cell aggregate.  Adds ``prefix + value``
     columns, null for a group's last row.
     """
-    keyed = df.withColumn("_bucket", bucket.cast("long"))
+    keyed = _in_cells(df, group, bucket)
     first_of_cell = F.min(F.struct(*[F.col(c) for c in order], *[F.col(v).alias(f"_v_{v}") for v in values]))
-    cells = keyed.groupBy(*group, "_bucket").agg(first_of_cell.alias("_first"))
-    by_bucket = Window.partitionBy(*group).orderBy("_bucket")
-    cell_next = cells.select(*group, "_bucket", F.lead("_first").over(by_bucket).alias("_next_first"))
-    in_cell = Window.partitionBy(*group, "_bucket").orderBy(*[F.col(c).asc() for c in order])
+    cells = keyed.groupBy("_cell").agg(first_of_cell.alias("_first"))
+    by_bucket = Window.partitionBy("_cell.group").orderBy("_cell.bucket")
+    cell_next = cells.select("_cell", F.lead("_first").over(by_bucket).alias("_next_first"))
+    in_cell = Window.partitionBy("_cell").orderBy(*[F.col(c).asc() for c in order])
     local = keyed.withColumns({f"_lead_{v}": F.lead(v).over(in_cell) for v in values}).withColumn(
         "_is_cell_last", F.lead(F.lit(1)).over(in_cell).isNull()
     )
-    joined = local.join(cell_next, [*group, "_bucket"], "inner")
+    joined = local.join(cell_next, "_cell", "inner")
     return joined.select(
         *df.columns,
         *[
