@@ -2,7 +2,7 @@
 
 Both jobs first land the extract once, partitioned by its batch day, so
 each batch reads only its own partition.  After a batch is written, its day
-is recorded as the committed position (an atomic file replace); a run that
+is committed as the position; a run that
 stops anywhere resumes after the last committed day, and rewriting a batch
 only overwrites that batch's own output, so nothing is doubled.
 """
@@ -19,15 +19,21 @@ from revflow.operators import opportunities as op
 from revflow.sources import progress
 
 
+UNDATED = "0001-01-01"
+
+
 def _land_by_day(df: DataFrame, day: F.Column, path: str) -> None:
-    """Write ``df`` partitioned by ``batch_day`` (done once per run; rerun replaces it)."""
-    df.withColumn("batch_day", day).write.mode("overwrite").partitionBy("batch_day").parquet(path)
+    """Write ``df`` partitioned by ``batch_day`` (done once per run; rerun replaces it).
+
+    Rows without a day come first, in a batch of their own.
+    """
+    df.withColumn("batch_day", F.coalesce(day, F.lit(UNDATED).cast("date"))).write.mode("overwrite").partitionBy("batch_day").parquet(path)
 
 
 def _batch_days(spark: SparkSession, landed: str) -> list[str]:
     """The batch days present, in order, from the landed folder names."""
     names = progress.list_names(spark, landed)
-    return sorted(n.split("=", 1)[1] for n in names if n.startswith("batch_day=") and "__HIVE_DEFAULT" not in n)
+    return sorted(n.split("=", 1)[1] for n in names if n.startswith("batch_day="))
 
 
 def _day_paths(base: str, days: list[str]) -> list[str]:
@@ -40,7 +46,7 @@ def _read_days(spark: SparkSession, base: str, days: list[str]) -> DataFrame:
 
 
 def _pending(spark: SparkSession, days: list[str], position_path: str) -> list[str]:
-    done = progress.read_position(spark, position_path)
+    done = progress.committed(spark, position_path)
     return [d for d in days if done is None or d > done]
 
 
@@ -49,58 +55,26 @@ def _pending(spark: SparkSession, days: list[str], position_path: str) -> list[s
 TOUCH_COLUMNS = ("event_id", "hs_contact_id", "event_type", "event_at_utc", "campaign", "_synced_at")
 
 
-def _merge_batch(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Rows of ``batch`` to write: per event id its latest row, kept when the
-    id is new or its sync time is later than every stored version.
-
-    Batch rows and stored (id, sync time) pairs go through one aggregate keyed
-    by event id, so the merge costs a single shuffle.
-    """
-    row = F.struct(*[F.col(c) for c in TOUCH_COLUMNS])
-    tagged = batch.select("event_id", "_synced_at", row.alias("_row"), F.lit(True).alias("_new"))
-    if stored is not None:
-        tagged = tagged.unionByName(
-            stored.select(
-                "event_id", "_synced_at", F.lit(None).cast(tagged.schema["_row"].dataType).alias("_row"),
-                F.lit(False).alias("_new"),
-            )
-        )
-    per_id = tagged.groupBy("event_id").agg(
-        F.max_by("_row", F.when(F.col("_new"), F.col("_synced_at"))).alias("_best"),
-        F.max(F.when(~F.col("_new"), F.col("_synced_at"))).alias("_stored_at"),
-    )
-    keep = F.col("_best").isNotNull() & (
-        F.col("_stored_at").isNull() | (F.col("_best._synced_at") > F.col("_stored_at"))
-    )
-    return per_id.filter(keep).select("_best.*")
-
-
 def merge_touch_batches(
     spark: SparkSession, events: DataFrame, out_dir: str, stop_after: int | None = None
 ) -> None:
     """Upsert touches into ``out_dir/target`` one sync day at a time.
 
-    Each batch keeps one row per event id (its latest sync), then inserts
-    ids the target lacks and replaces ids whose stored sync time is earlier.
+    Each batch writes one row per event id, its latest sync, and reads nothing
+    of earlier days: :func:`merged_touches` takes each id's latest version, so
+    a new row replaces an older one by being there.
     ``stop_after`` stops after that many batches (a stop for testing resume).
     """
     landed, target, position = f"{out_dir}/landed", f"{out_dir}/target", f"{out_dir}/_position"
     if not progress.exists(spark, landed + "/_SUCCESS"):
         _land_by_day(events.select(*TOUCH_COLUMNS), F.to_date("_synced_at"), landed)
-    days = _batch_days(spark, landed)
-    # Listed once; each batch prunes to its partitions.  The stored version of
-    # an id after earlier batches is the latest of its landed rows from those
-    # days, so the target itself is never re-listed or re-read.
-    all_rows = spark.read.parquet(landed)
-    for n, day in enumerate(_pending(spark, days, position)):
+    for n, day in enumerate(_pending(spark, _batch_days(spark, landed), position)):
         if stop_after is not None and n >= stop_after:
             return
-        when = F.lit(day).cast("date")
-        batch = all_rows.filter(F.col("batch_day") == when).select(*TOUCH_COLUMNS)
-        earlier = all_rows.filter(F.col("batch_day") < when).select("event_id", "_synced_at")
-        latest = _merge_batch(batch, earlier if day != days[0] else None)
+        batch = _read_days(spark, landed, [day]).select(*TOUCH_COLUMNS)
+        latest = keep_first(batch, ["event_id"], [F.col("_synced_at").desc_nulls_last()])
         latest.write.mode("overwrite").parquet(f"{target}/batch_day={day}")
-        progress.write_position(spark, position, day)
+        progress.commit(spark, position, day)
 
 
 def merged_touches(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -149,7 +123,7 @@ def update_spell_batches(
         so_far = all_rows.filter(F.col("batch_day") <= when).join(touched, "opp_id", "left_semi")
         spells = op.stage_spells(so_far, staged, cfg).select(*SPELL_COLUMNS)
         spells.write.mode("overwrite").parquet(f"{log}/batch_day={day}")
-        progress.write_position(spark, position, day)
+        progress.commit(spark, position, day)
 
 
 def current_spells(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -510,11 +510,11 @@ def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def mart_publish(spark: SparkSession, root: str) -> DataFrame:
     from revflow.session import work_root
-    from revflow.sources.sinks import publish_table, read_published
+    from revflow.sources.sinks import publish_table
 
     base = f"{work_root(spark)}/revflow/published/opportunity_fact"
-    publish_table(_wh(spark, root).opp_fact, base)
-    return read_published(spark, base).select(
+    publish_table(_wh(spark, root).opp_fact, base, "opportunity_fact")
+    return spark.table("opportunity_fact").select(
         "opp_id", "account_id", "segment", "opp_amount", "currency", "opp_type", "is_net_new_pipeline",
         "created_date", "close_date", "is_won", "is_closed",
     )

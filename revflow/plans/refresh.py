@@ -5,8 +5,8 @@ fresh run folder, in dependency order; each written model replaces its lazy
 definition in the ``Warehouse``, so later models start from the written
 table (short lineage, and an executor lost late in the run costs only the
 current model).  The quality gate then runs over the written marts as one
-job.  Only when every check passes is the run's folder made current, by an
-atomic pointer replace; otherwise the previously published marts stay
+job.  Only when every check passes is the run's folder committed as the
+current one; otherwise the previously published marts stay
 untouched.  A restarted run simply rebuilds into a new folder, so the
 published result never depends on where an earlier run stopped.
 """
@@ -24,16 +24,17 @@ from revflow.operators import reports as rp
 from revflow.plans.warehouse import Warehouse
 from revflow.sources import progress
 from revflow.sources.raw import RawTables
+from revflow.sources.sinks import COMMITS
 
 STAGING_MODELS = ("accounts", "users", "staged_opps", "contacts", "deduped_contacts", "crosswalk", "history")
-FACT_MODELS = ("enriched_opps", "opp_fact", "spells", "stage_fact", "lead_fact_wide", "mql_fact")
+FACT_MODELS = ("enriched_opps", "opp_fact", "spells", "stage_fact", "lead_fact_wide", "lead_fact", "mql_fact")
 MART_MODELS = (
     "funnel", "velocity", "cohorts", "touches", "attribution", "attribution_rollup", "metric_values",
     "reconciliation", "freshness",
 )
 # Published name of each model that readers use.
 PUBLISHED = {
-    "lead_fact_wide": "lead_fact", "mql_fact": "mql_fact", "opp_fact": "opportunity_fact",
+    "lead_fact": "lead_fact", "mql_fact": "mql_fact", "opp_fact": "opportunity_fact",
     "stage_fact": "opportunity_stage_fact", "funnel": "funnel_conversion", "velocity": "stage_velocity",
     "cohorts": "cohort_progression", "attribution": "attribution_fact",
     "attribution_rollup": "attribution_by_campaign", "metric_values": "metric_values",
@@ -68,13 +69,13 @@ def full_refresh(raw: RawTables, base: str, cfg: FunnelConfig = DEFAULT) -> Refr
     gate = [(r["check_name"], int(r["failures"]), r["status"]) for r in wh.quality_gate(pin_shared=False).collect()]
     passed = all(status == "pass" for _, _, status in gate)
     if passed:
-        progress.write_text(spark, f"{base}/_CURRENT", run_dir.rsplit("/", 1)[1])
+        progress.commit(spark, f"{base}/{COMMITS}", run_dir.rsplit("/", 1)[1])
     return RefreshResult(run_dir, passed, gate, spark.read.parquet(f"{run_dir}/metric_values"))
 
 
 def published_mart(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read a published mart by its published name."""
-    run = progress.read_position(spark, f"{base}/_CURRENT")
+    run = progress.committed(spark, f"{base}/{COMMITS}")
     if run is None:
         raise FileNotFoundError(f"no published warehouse under {base}")
     model = {v: k for k, v in PUBLISHED.items()}[name]

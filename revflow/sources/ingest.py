@@ -1,13 +1,15 @@
 """Landing the raw extracts under their declared schemas.
 
-Every file is checked against its declared columns and types before
-anything is written (a Parquet schema check reads only file footers); one
-mismatch fails the whole load.  Staged tables keep every row, turn empty
+Every part file is checked against its declared columns and types before
+anything is written (the check reads only file footers); one mismatch fails
+the whole load.  Staged tables keep every row, turn empty
 text into null and keep timestamps without a zone; a rerun overwrites them.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +33,14 @@ def check_schema(df: DataFrame, declared: T.StructType, name: str) -> list[str]:
     return problems
 
 
+def check_files(df: DataFrame, declared: T.StructType, name: str) -> list[str]:
+    """Problems of every part file behind ``df``; Spark takes a table's schema from only one of them."""
+    spark = df.sparkSession
+    with ThreadPoolExecutor(16) as pool:
+        found = pool.map(lambda file: check_schema(spark.read.parquet(file), declared, name), df.inputFiles())
+        return sorted({problem for problems in found for problem in problems})
+
+
 def staged(df: DataFrame, declared: T.StructType) -> DataFrame:
     """Declared columns in order, empty text as null, other values unchanged."""
     cols = []
@@ -50,7 +60,7 @@ def ingest_extracts(spark: SparkSession, root: str, staging_dir: str, names: tup
     """
     names = names or tuple(RAW_SCHEMAS)
     frames = {n: spark.read.parquet(table_path(root, n)) for n in names}
-    problems = [p for n in names for p in check_schema(frames[n], RAW_SCHEMAS[n], n)]
+    problems = [p for n in names for p in check_files(frames[n], RAW_SCHEMAS[n], n)]
     if problems:
         raise SchemaMismatch("; ".join(problems))
     summaries = []

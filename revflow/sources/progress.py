@@ -1,15 +1,14 @@
 """Committed-position markers and folder listing on the cluster file system.
 
-Positions are small text files written through Hadoop's FileSystem API (so
-they work on HDFS, object stores and local disks alike): the text goes to a
-temporary name first and is renamed into place, so a reader sees either the
-old or the new position.
+A commit creates one empty marker file whose name holds a running number and
+the committed value.  Nothing is replaced or deleted, so a reader sees either
+the old or the new commit at any moment, and a crash leaves the old one.
+Hadoop's FileSystem API does the work, on HDFS, object stores and local disks
+alike.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -24,36 +23,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p, jvm = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
+def _markers(spark: SparkSession, folder: str) -> list[str]:
+    return [n for n in list_names(spark, folder) if n.startswith("commit-")]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Replace the file at ``path`` with ``text`` (write, then rename into place)."""
-    fs, p, jvm = _fs_and_path(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
-        raise IOError(f"could not commit {path}")
+def committed(spark: SparkSession, folder: str) -> str | None:
+    """The value committed last under ``folder``; None before the first commit."""
+    found = _markers(spark, folder)
+    return found[-1].split("-", 2)[2] if found else None
+
+
+def commit(spark: SparkSession, folder: str, value: str) -> None:
+    """Make ``value``, a valid file name, the committed one under ``folder``."""
+    found = _markers(spark, folder)
+    number = int(found[-1].split("-", 2)[1]) + 1 if found else 0
+    fs, p, jvm = _fs_and_path(spark, folder)
+    fs.create(jvm.org.apache.hadoop.fs.Path(p, f"commit-{number:012d}-{value}"), False).close()
 
 
 def delete(spark: SparkSession, path: str) -> None:
@@ -68,6 +53,22 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, jvm.org.apache.hadoop.fs.Path(dst)))
 
 
+def join_files(spark: SparkSession, head: str, parts: list[str], path: str) -> None:
+    """Stream ``head`` and then the bytes of ``parts``, in order, into a new file."""
+    fs, p, jvm = _fs_and_path(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(head.encode("utf-8")))
+        for part in parts:
+            source = fs.open(jvm.org.apache.hadoop.fs.Path(part))
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, 1 << 20, False)
+            finally:
+                source.close()
+    finally:
+        out.close()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p, _ = _fs_and_path(spark, path)
     if not fs.exists(p):
@@ -75,15 +76,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def read_position(spark: SparkSession, path: str) -> str | None:
-    text = read_text(spark, path)
-    return text.strip() if text else None
-
-
-def write_position(spark: SparkSession, path: str, value: str) -> None:
-    write_text(spark, path, value)
-
-
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _fs_and_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

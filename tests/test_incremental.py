@@ -21,6 +21,7 @@ def _events():
     late["_synced_at"] = dt.datetime(2026, 3, 4, 6, 0, 0)  # the same id again, synced later
     late["campaign"] = "Spring"
     rows.append(late)
+    rows.append(dict(rows[0], event_id="E-undated", _synced_at=None))
     return rows
 
 
@@ -31,8 +32,8 @@ def test_touch_merge_resumes_without_duplicates(spark, scratch):
     inc.merge_touch_batches(spark, events, out, stop_after=1)
     inc.merge_touch_batches(spark, events, out)
     inc.merge_touch_batches(spark, events, out)  # nothing pending: no change
-    got = sorted(tuple(r) for r in inc.merged_touches(spark, out).collect())
-    assert len(got) == 20
+    got = sorted((tuple(r) for r in inc.merged_touches(spark, out).collect()), key=lambda r: r[0])
+    assert len(got) == 21
     replaced = [r for r in got if r[0] == "E01"][0]
     assert replaced[4] == "Spring" and replaced[5] == dt.datetime(2026, 3, 4, 6, 0, 0)
 

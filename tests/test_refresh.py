@@ -3,7 +3,9 @@ untouched when a check fails."""
 
 from helpers import SEGMENT_MAP, d, money, opp, raw_tables, ts
 from revflow.plans.refresh import full_refresh, published_mart
+from revflow.operators.leads import LEAD_FACT_COLUMNS
 from revflow.sources import progress
+from revflow.sources.sinks import COMMITS
 
 SYNC = ts("2026-04-01 06:00:00")
 
@@ -49,10 +51,11 @@ def test_publish_only_on_clean_gate(spark, scratch):
     base = f"{scratch}/warehouse"
     good = full_refresh(_tables(), base)
     assert good.published, [g for g in good.gate if g[2] != "pass"]
-    first = progress.read_position(spark, f"{base}/_CURRENT")
+    first = progress.committed(spark, f"{base}/{COMMITS}")
     assert published_mart(spark, base, "opportunity_fact").count() == 1
+    assert published_mart(spark, base, "lead_fact").columns == list(LEAD_FACT_COLUMNS)
     bad = full_refresh(_tables(extra_event=True), base)
     assert not bad.published
     assert dict((n, f) for n, f, _ in bad.gate)["check_unique"] == 1
-    assert progress.read_position(spark, f"{base}/_CURRENT") == first
+    assert progress.committed(spark, f"{base}/{COMMITS}") == first
     assert sorted(tuple(r) for r in bad.metric_values.collect()) == sorted(tuple(r) for r in good.metric_values.collect())

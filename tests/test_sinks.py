@@ -5,6 +5,7 @@ import hashlib
 import pytest
 
 from helpers import frame, opp, money
+from revflow.sources import progress
 from revflow.sources.ingest import SchemaMismatch, ingest_extracts
 from revflow.sources.raw import RAW_SCHEMAS
 from revflow.sources.sinks import csv_export_sorted, publish_table, read_csv_export, read_published
@@ -19,6 +20,39 @@ def test_publish_replaces_whole_table(spark, scratch):
     assert [r.x for r in read_published(spark, base).collect()] == [3]
 
 
+def test_named_table_follows_each_publish(spark, scratch):
+    base = f"{scratch}/named"
+    publish_table(spark.createDataFrame([(1,)], "x int"), base, "published_numbers")
+    publish_table(spark.createDataFrame([(2, "b")], "x int, y string"), base, "published_numbers")
+    assert [tuple(r) for r in spark.table("published_numbers").collect()] == [(2, "b")]
+
+
+def test_publish_that_stops_before_its_commit_leaves_the_old_table(spark, scratch, monkeypatch):
+    base = f"{scratch}/stopped"
+    publish_table(spark.createDataFrame([(1,)], "x int"), base)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(progress, "commit", stop)
+    with pytest.raises(KeyboardInterrupt):
+        publish_table(spark.createDataFrame([(2,)], "x int"), base)
+    assert [r.x for r in read_published(spark, base).collect()] == [1]
+
+
+def test_csv_export_keeps_outer_spaces_over_many_partitions(spark, scratch):
+    # Padded and quoted texts are made up for the test.
+    rows = [opp(f"OPP-{i:03d}", opp_name=f"  name {i % 7}, padded ") for i in range(200)]
+    rows.append(dict(rows[5], opp_name="a second row of the same key"))
+    df = frame(spark, "crm_opportunities", rows)
+    paths = [csv_export_sorted(df.repartition(n), ["opp_id"], f"{scratch}/wide{n}.csv") for n in (2, 13)]
+    first, second = (open(p, "rb").read() for p in paths)
+    assert first == second
+    back = read_csv_export(spark, paths[0], RAW_SCHEMAS["crm_opportunities"]).collect()
+    assert sorted((r.opp_id, r.opp_name) for r in back) == sorted((r["opp_id"], r["opp_name"]) for r in rows)
+    assert [r.opp_id for r in back] == sorted(r["opp_id"] for r in rows)
+
+
 def test_csv_export_is_sorted_and_byte_identical(spark, scratch):
     rows = [
         opp("OPP-3", opp_name='Deal, "quoted"\nline'), opp("OPP-1", owner_id="", opp_amount=money(12.5)),
@@ -50,6 +84,17 @@ def test_ingest_fails_without_writing_on_schema_mismatch(spark, scratch):
     assert not os.path.exists(f"{scratch}/staging")
 
 
+def test_ingest_checks_every_part_file(spark, scratch):
+    raw = f"{scratch}/parts"
+    for name, schema in RAW_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{raw}/{name}.parquet")
+    short = spark.createDataFrame([], RAW_SCHEMAS["crm_accounts"]).drop("account_name")
+    short.write.mode("append").parquet(f"{raw}/crm_accounts.parquet")
+    with pytest.raises(SchemaMismatch, match="crm_accounts.account_name: missing"):
+        ingest_extracts(spark, raw, f"{scratch}/staging-parts")
+    assert not progress.exists(spark, f"{scratch}/staging-parts")
+
+
 def test_raw_csv_round_trip(spark, scratch):
     from revflow.sources.raw import RawTables
     from revflow.sources.sinks import CSV_OPTIONS
