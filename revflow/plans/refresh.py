@@ -26,7 +26,10 @@ from revflow.sources import progress
 from revflow.sources.raw import RawTables
 from revflow.sources.sinks import COMMITS
 
-STAGING_MODELS = ("accounts", "users", "staged_opps", "contacts", "deduped_contacts", "crosswalk", "history")
+STAGING_MODELS = (
+    "accounts", "users", "staged_opps", "contacts", "deduped_contacts", "crosswalk", "history", "activities",
+    "touch_events", "score_changes", "lifecycle_entries",
+)
 FACT_MODELS = ("enriched_opps", "opp_fact", "spells", "stage_fact", "lead_fact_wide", "lead_fact", "mql_fact")
 MART_MODELS = (
     "funnel", "velocity", "cohorts", "touches", "attribution", "attribution_rollup", "metric_values",
@@ -86,7 +89,7 @@ def published_mart(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 DASHBOARD_MARTS = (
     "funnel", "velocity", "cohorts", "attribution", "attribution_rollup", "metric_values", "reconciliation",
-    "freshness",
+    "freshness", "catalog",
 )
 
 
@@ -104,8 +107,8 @@ def _page(df: DataFrame, page: str, query: str) -> DataFrame:
 
 
 def dashboard_refresh(wh: Warehouse, snapshot_dir: str) -> DataFrame:
-    """Snapshot the eight dashboard marts (after the facts they share), then
-    evaluate every page query for every dropdown choice at once.
+    """Snapshot the dashboard's marts and the metric catalog (after the facts
+    they share), then evaluate every page query for every dropdown choice at once.
 
     Each parameterised page query is computed for all its choices in one
     pass by keeping the choice as a column (segment, model, metric) instead
@@ -119,6 +122,7 @@ def dashboard_refresh(wh: Warehouse, snapshot_dir: str) -> DataFrame:
 
     pages = [
         _page(rp.report_headline_kpis(values), "index", "headline_kpis"),
+        _page(rp.report_funnel(funnel), "index", "funnel"),
         _page(funnel.select("stage", "stage_order", "leads_reaching", "prior_stage_count", "conversion_rate", F.col("segment").alias("_params")),
               "conversion", "funnel"),
         _page(rp.report_velocity(velocity), "velocity", "velocity"),
@@ -149,10 +153,11 @@ def dashboard_refresh(wh: Warehouse, snapshot_dir: str) -> DataFrame:
             "attribution", "campaign_ranking",
         )
     )
-    pages.append(
-        _page(recon.select("variant_key", "variant_value", "canonical_value", "abs_delta", "pct_delta", F.col("metric_name").alias("_params")),
-              "which-number-is-right", "reconciliation")
-    )
+    variants = ("variant_label", "source_team", "variant_value", "canonical_value", "pct_delta", "divergence_reason", "fix_owner")
+    for metric, query in (("pipeline_created", "pipeline_reconciliation"), ("mql_volume", "mql_reconciliation")):
+        pages.append(_page(recon.filter(F.col("metric_name") == metric).select(*variants), "which-number-is-right", query))
+    governed = recon.filter("metric_name = 'pipeline_created' and variant_key = 'canonical'")
+    pages.append(_page(governed.select("canonical_value"), "which-number-is-right", "canonical_value"))
     pages.append(_page(rp.report_metric_catalog(wh.catalog), "metric-catalog", "metric_catalog"))
     pages.append(_page(rp.report_freshness(fresh), "data-quality", "freshness"))
     out = pages[0]

@@ -88,6 +88,22 @@ class Warehouse:
     def history(self) -> DataFrame:
         return cl.flag_late_arriving(self.raw.opp_stage_history)
 
+    @cached_property
+    def activities(self) -> DataFrame:
+        return cl.staged_activities(self.raw.crm_activities)
+
+    @cached_property
+    def touch_events(self) -> DataFrame:
+        return cl.staged_marketing_events(self.raw.marketing_events)
+
+    @cached_property
+    def score_changes(self) -> DataFrame:
+        return cl.staged_score_history(self.raw.lead_score_history)
+
+    @cached_property
+    def lifecycle_entries(self) -> DataFrame:
+        return cl.staged_lifecycle_history(self.raw.lifecycle_history)
+
     # ---- deals --------------------------------------------------------------
     @cached_property
     def enriched_opps(self) -> DataFrame:

@@ -1,9 +1,13 @@
 """Full refresh publishes on a clean gate and leaves the published marts
 untouched when a check fails."""
 
+import json
+
 from helpers import SEGMENT_MAP, d, money, opp, raw_tables, ts
-from revflow.plans.refresh import full_refresh, published_mart
+from revflow.plans.refresh import dashboard_refresh, full_refresh, published_mart
+from revflow.operators import reports as rp
 from revflow.operators.leads import LEAD_FACT_COLUMNS
+from revflow.plans.warehouse import Warehouse
 from revflow.sources import progress
 from revflow.sources.sinks import COMMITS
 
@@ -59,3 +63,30 @@ def test_publish_only_on_clean_gate(spark, scratch):
     assert dict((n, f) for n, f, _ in bad.gate)["check_unique"] == 1
     assert progress.committed(spark, f"{base}/{COMMITS}") == first
     assert sorted(tuple(r) for r in bad.metric_values.collect()) == sorted(tuple(r) for r in good.metric_values.collect())
+
+
+def test_dashboard_pages_equal_the_reports(spark, scratch):
+    global _spark
+    _spark = spark
+    wh = Warehouse(_tables())
+    rows = dashboard_refresh(wh, f"{scratch}/dashboard").collect()
+    found = {}
+    for r in rows:
+        found.setdefault((r.page, r.query), []).append(json.loads(r.payload))
+    assert set(found) >= {
+        ("index", "headline_kpis"), ("index", "funnel"), ("conversion", "funnel"), ("cohorts", "cohort_triangle"),
+        ("which-number-is-right", "pipeline_reconciliation"), ("which-number-is-right", "mql_reconciliation"),
+        ("which-number-is-right", "canonical_value"), ("metric-catalog", "metric_catalog"), ("data-quality", "freshness"),
+    }
+
+    def as_rows(df):
+        return sorted(json.dumps(json.loads(r), sort_keys=True) for r in df.toJSON().collect())
+
+    for page, report in {
+        ("index", "headline_kpis"): rp.report_headline_kpis(wh.metric_values),
+        ("index", "funnel"): rp.report_funnel(wh.funnel),
+        ("metric-catalog", "metric_catalog"): rp.report_metric_catalog(wh.catalog),
+        ("data-quality", "freshness"): rp.report_freshness(wh.freshness),
+    }.items():
+        assert sorted(json.dumps(r, sort_keys=True) for r in found[page]) == as_rows(report), page
+    assert len(found["which-number-is-right", "canonical_value"]) == 1
