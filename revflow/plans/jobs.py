@@ -19,6 +19,7 @@ from revflow.operators import identity as idn
 from revflow.operators import insights as ins
 from revflow.operators import leads as ld
 from revflow.operators import metrics as mt
+from revflow.operators import opportunities as op
 from revflow.operators import reconcile as rc
 from revflow.operators import reports as rp
 from revflow.operators import scoring as sc
@@ -122,7 +123,7 @@ def enrich_opportunities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def net_new_deal_flag(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).enriched_opps.select("opp_id", "is_net_new_pipeline")
+    return _wh(spark, root).staged_opps.select("opp_id", op.net_new_pipeline_flag().alias("is_net_new_pipeline"))
 
 
 def opportunity_fact(spark: SparkSession, root: str) -> DataFrame:
