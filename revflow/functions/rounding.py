@@ -76,3 +76,14 @@ def round_half_up_double(c: Column | str, digits: int) -> Column:
     """Round a double whose exact value has at most a few decimals (a median
     or percentile of whole numbers) to ``digits`` decimals."""
     return F.round(_col(c).cast("decimal(38,10)"), digits).cast("double")
+
+
+def money_scaled(amount: Column | str, k: Column | str, n: Column | str) -> Column:
+    """``amount * k / n`` for sums of money of any sign, rounded half-up to cents, exactly.
+
+    Halves round away from zero; ``n`` of zero gives null.
+    """
+    cents = (_col(amount).cast("decimal(28,2)") * 100).cast("decimal(26,0)")
+    kk, nn = (_col(c).cast("decimal(11,0)") for c in (k, n))
+    q = _floor_div(F.abs(cents) * kk * 2 + nn, nn * 2)
+    return (F.when(cents < 0, -q).otherwise(q).cast("decimal(30,0)") / 100).cast("decimal(28,2)")

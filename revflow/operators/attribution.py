@@ -121,3 +121,13 @@ def attribution_by_campaign(fact: DataFrame) -> DataFrame:
         F.col("_pipeline").cast("decimal(18,2)").alias("attributed_pipeline"),
         F.col("opps").cast("long").alias("opps"),
     )
+
+
+def position_based_credit(touches: DataFrame, ends: float = 0.4) -> DataFrame:
+    """``ends`` of the amount to the first and to the last touch each, the rest
+    split equally over those between (unrounded).  Two touches share equally;
+    a single touch gets everything."""
+    n = F.col("touch_count")
+    is_end = (F.col("touch_rank") == 1) | (F.col("touch_rank") == n)
+    share = F.when(n <= 2, 1 / n).when(is_end, F.lit(ends)).otherwise((1 - 2 * ends) / (n - 2))
+    return touches.select("opp_id", "event_id", "campaign", (F.col("opp_amount").cast("double") * share).alias("credit"))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revflow.config import DEFAULT, FunnelConfig
+from revflow.config import BASE_CURRENCY, DEFAULT, FunnelConfig
 from revflow.functions.dates import month_boundaries
 from revflow.functions.frames import with_overall
-from revflow.functions.rounding import mean_half_up, ratio_half_up, round_half_up_double
+from revflow.functions.rounding import mean_half_up, money_scaled, ratio_half_up, round_half_up_double
 
 # Funnel stages: (stage, stage_order, lead-fact flag counted).
 FUNNEL_STAGES = (
@@ -120,3 +120,60 @@ def cohort_progression(lead_fact: DataFrame, cfg: FunnelConfig = DEFAULT) -> Dat
         ratio_half_up("reached_opportunity", "cohort_size", 4).alias("pct_reached_opportunity"),
         ratio_half_up("reached_won", "cohort_size", 4).alias("pct_reached_won"),
     )
+
+
+def stage_velocity_by_owner(spells: DataFrame, opp_fact: DataFrame, users: DataFrame) -> DataFrame:
+    """Spell count, exact median / p90 and mean days per deal owner and stage, to 1 decimal.
+
+    The owner is the deal's present one.  Deals without an owner are one group.
+    """
+    owned = spells.join(opp_fact.select("opp_id", "owner_id"), "opp_id")
+    days = F.col("days_in_stage")
+    agg = owned.groupBy("owner_id", "stage_num", "stage_name").agg(
+        F.count(F.lit(1)).alias("spell_count"),
+        F.percentile(days, 0.5).alias("_median"),
+        F.percentile(days, 0.9).alias("_p90"),
+        F.sum(days).alias("_sum"),
+    )
+    names = users.select(F.col("user_id").alias("owner_id"), "full_name")
+    return agg.join(names, "owner_id", "left").select(
+        "owner_id", "full_name", "stage_num", "stage_name", "spell_count",
+        round_half_up_double("_median", 1).alias("median_days_in_stage"),
+        mean_half_up("_sum", "spell_count", 1).alias("avg_days_in_stage"),
+        round_half_up_double("_p90", 1).alias("p90_days_in_stage"),
+    )
+
+
+def cohort_revenue(lead_fact: DataFrame, opp_fact: DataFrame, cfg: FunnelConfig = DEFAULT) -> DataFrame:
+    """Cumulative amount won from each MQL month cohort, n = 0..horizon months on.
+
+    All won USD deals of a lead count, from the month their close date falls in
+    (before the MQL: month 0).  Leads and deals are rows of one aggregate, so a
+    lead with several deals is still one lead.
+    """
+    mqls = lead_fact.filter("is_mql").select(
+        "hs_contact_id", "segment", "mql_at", F.trunc(F.to_date("mql_at"), "month").alias("cohort_month")
+    )
+    won = opp_fact.filter(F.col("is_won") & (F.col("currency") == BASE_CURRENCY) & F.col("close_date").isNotNull())
+    won = won.select(F.col("source_hs_contact_id").alias("hs_contact_id"), "opp_amount", "close_date")
+    sums = mqls.join(won, "hs_contact_id").select(
+        "cohort_month", "segment", "opp_amount", month_boundaries("mql_at", "close_date").alias("_after")
+    )
+    rows = mqls.select("cohort_month", "segment", F.lit(1).alias("_lead")).unionByName(sums, allowMissingColumns=True)
+    horizon = range(cfg.cohort_horizon_months + 1)
+    totals = with_overall(
+        rows, ["cohort_month"], "segment",
+        [F.sum("_lead").alias("cohort_size"), *[F.sum(F.when(F.col("_after") <= n, F.col("opp_amount"))).alias(f"_won_{n}") for n in horizon]],
+    )
+    cells = F.array(*[
+        F.struct(F.lit(n).alias("months_since"), F.coalesce(f"_won_{n}", F.lit(0)).cast("decimal(28,2)").alias("won_amount"))
+        for n in horizon
+    ])
+    return (
+        totals.select("cohort_month", "segment", "cohort_size", F.inline(cells))
+        .filter(F.add_months("cohort_month", F.col("months_since")) <= F.lit(cfg.anchor))
+        .select(
+            "cohort_month", "segment", "months_since", "cohort_size", "won_amount",
+            money_scaled("won_amount", F.lit(1), "cohort_size").alias("amount_per_lead"),
+        )
+    )

@@ -151,3 +151,29 @@ def approx_stage_velocity(stage_fact: DataFrame, accuracy: int = 10000) -> DataF
         F.col("_q")[0].cast("long").alias("approx_median_days"),
         F.col("_q")[1].cast("long").alias("approx_p90_days"),
     )
+
+
+def mql_threshold_curve(lead_fact_wide: DataFrame, score_changes: DataFrame, step: int = 5, top: int = 100) -> DataFrame:
+    """Leads that ever reached each score threshold ``step``, 2 ``step``, ... ``top``, and how far they got.
+
+    Leads are counted by the highest threshold they reached; those few counts
+    are then added up for every threshold below.
+    """
+    outcomes = ("reached_sql", "reached_opp", "is_won")
+    peaks = score_changes.groupBy("hs_contact_id").agg(F.max("new_score").alias("peak"))
+    reached = (F.least("peak", F.lit(top)) / step).cast("int").alias("step")
+    by_peak = (
+        lead_fact_wide.join(peaks, "hs_contact_id")
+        .groupBy(reached)
+        .agg(F.count(F.lit(1)).alias("mqls"), *[F.count_if(F.col(c)).alias(c) for c in outcomes])
+        .filter("step >= 1")
+        .withColumn("step", F.explode(F.sequence(F.lit(1), "step")))
+    )
+    every = lead_fact_wide.sparkSession.range(1, top // step + 1).select(
+        F.col("id").cast("int").alias("step"), *[F.lit(0).cast("long").alias(c) for c in ("mqls", *outcomes)]
+    )
+    total = by_peak.unionByName(every).groupBy("step").agg(*[F.sum(c).alias(c) for c in ("mqls", *outcomes)])
+    return total.select(
+        (F.col("step") * step).alias("threshold"), "mqls", "reached_sql", "reached_opp", F.col("is_won").alias("won"),
+        ratio_half_up("is_won", "mqls", 4).alias("won_share"),
+    )

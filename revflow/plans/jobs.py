@@ -18,11 +18,14 @@ from revflow.operators import funnel as fn
 from revflow.operators import identity as idn
 from revflow.operators import insights as ins
 from revflow.operators import leads as ld
+from revflow.operators import matching as mc
 from revflow.operators import metrics as mt
 from revflow.operators import opportunities as op
+from revflow.operators import outlook as ol
 from revflow.operators import reconcile as rc
 from revflow.operators import reports as rp
 from revflow.operators import scoring as sc
+from revflow.operators import volumes as vl
 from revflow.plans.warehouse import Warehouse
 from revflow.sources.raw import read_raw
 
@@ -485,6 +488,47 @@ def stage_spells_incremental(spark: SparkSession, root: str) -> DataFrame:
     return current_spells(spark, out)
 
 
+# ---- owners, cohorts' revenue, outlook and monitoring ------------------------------------------------------
+
+def stage_velocity_by_owner(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return fn.stage_velocity_by_owner(wh.spells, wh.opp_fact, wh.users)
+
+
+def cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return fn.cohort_revenue(wh.lead_fact_wide, wh.opp_fact, wh.cfg)
+
+
+def attribution_position_based(spark: SparkSession, root: str) -> DataFrame:
+    return attr.position_based_credit(_wh(spark, root).touches)
+
+
+def open_deals_by_month_end(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return ol.open_deals_by_month_end(wh.enriched_opps, wh.spells, wh.cfg)
+
+
+def open_deal_forecast(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return ol.open_deal_forecast(wh.enriched_opps, wh.spells)
+
+
+def mql_threshold_curve(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return ins.mql_threshold_curve(wh.lead_fact_wide, wh.raw.lead_score_history)
+
+
+def source_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return vl.source_volume_anomalies({name: wh.raw.table(name) for name in vl.DATED_BY}, wh.cfg)
+
+
+def contact_account_match(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return mc.contact_account_match(wh.raw.mkt_contacts, wh.raw.crm_accounts)
+
+
 # ---- landing, publishing and exports --------------------------------------------------------------------
 
 def raw_extract_ingest(spark: SparkSession, root: str) -> DataFrame:
