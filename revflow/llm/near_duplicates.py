@@ -38,6 +38,8 @@ ORDERS = 48
 KEPT = 8
 # Texts of fewer shingles get these sketches too, as a single edit changes much of them.
 SHORT, SHORT_ORDERS, SHORT_KEPT = 64, 12, 2
+# Characters of texts whose shingles a task remembers while it compares pairs.
+REMEMBERED = 20_000_000
 
 _word = re.compile(r"[^\W_]+")
 _mix = np.uint64(0x9E3779B97F4A7C15)
@@ -162,9 +164,20 @@ def _compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingles = Shingles()
+        shingles, held, characters = Shingles(), {}, 0
+
+        def remembered(text: str | None) -> np.ndarray:
+            nonlocal characters
+            if text not in held:
+                characters += len(text or "")
+                if characters > REMEMBERED:
+                    held.clear()
+                    characters = len(text or "")
+                held[text] = shingles(text)
+            return held[text]
+
         for batch in batches:
-            found = [aligned_similarity(shingles(a), shingles(b)) for a, b in zip(batch["text_a"], batch["text_b"], strict=True)]
+            found = [aligned_similarity(remembered(a), remembered(b)) for a, b in zip(batch["text_a"], batch["text_b"], strict=True)]
             yield pd.DataFrame({"a": batch["a"], "b": batch["b"], "similarity": [s for s, _ in found], "loose": [t for _, t in found]})
 
     return both.select("a", "b", "text_a", "text_b").mapInPandas(compare, f"a {kind}, b {kind}, similarity double, loose double")
@@ -176,8 +189,8 @@ def _components(groups: DataFrame, docs: DataFrame) -> DataFrame | None:
     ``groups`` has ``key``, ``id`` and ``support``.  In every round the best
     supported members of each group, its hubs, are compared with all others that
     are not yet connected to them, and then leave it.  Groups whose members are
-    all connected are done.  The number of hubs doubles from round to round, so
-    a group of n members takes at most about log2(n) rounds.
+    all connected are done.  Every round has eight times the hubs of the one before,
+    so a group of n members takes at most about log8(n) rounds.
     """
     known, components, hubs = None, None, 1
     groups = groups.withColumn("component", F.col("id"))
@@ -202,7 +215,7 @@ def _components(groups: DataFrame, docs: DataFrame) -> DataFrame | None:
         groups = written_copy(rest.join(apart.select("key"), "key", "left_semi"), "undecided")
         if groups.isEmpty():
             return components
-        hubs *= 2
+        hubs *= 8
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
