@@ -2,8 +2,8 @@
 
 Features are known when a deal is created (so closed and open deals are
 described alike): amount, segment, type, lead source, currency, partner
-flag, the source contact's lead score, and the number of marketing touches
-the contact had before the deal was created.  A logistic regression is
+flag, the lead score that the source contact had by then, and the number of
+marketing touches it had before.  A logistic regression is
 trained on closed deals (label: won) and scores every open deal.
 """
 
@@ -27,7 +27,7 @@ def _day_index(ts):
     return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date"))
 
 
-def deal_features(opp_fact: DataFrame, contacts: DataFrame, events: DataFrame) -> DataFrame:
+def deal_features(opp_fact: DataFrame, score_changes: DataFrame, events: DataFrame) -> DataFrame:
     """One feature row per deal of the deal fact.
 
     Prior touches are summed from per-(contact, day) counts of distinct
@@ -52,10 +52,17 @@ def deal_features(opp_fact: DataFrame, contacts: DataFrame, events: DataFrame) -
         .groupBy("opp_id")
         .agg(F.sum("_cell_rows").alias("prior_touches"))
     )
-    scores = contacts.select("hs_contact_id", F.col("hs_lead_score").alias("_score"))
+    # The latest score from before the deal's day; later changes may follow from the deal itself.
+    scores = (
+        deals.select("opp_id", "hs_contact_id", midnight("created_date").alias("_created"))
+        .join(score_changes.select("hs_contact_id", "new_score", "changed_at", "score_event_id"), "hs_contact_id")
+        .filter(F.col("changed_at") < F.col("_created"))
+        .groupBy("opp_id")
+        .agg(F.max_by("new_score", F.struct("changed_at", "score_event_id")).alias("_score"))
+    )
     return (
         deals.join(prior, "opp_id", "left")
-        .join(scores, "hs_contact_id", "left")
+        .join(scores, "opp_id", "left")
         .select(
             "opp_id", "is_closed", "is_won", "opp_amount",
             *[F.coalesce(F.col(c), F.lit("none")).alias(c) for c in CATEGORICAL],
@@ -88,9 +95,9 @@ def score_deals(model: PipelineModel, features: DataFrame) -> DataFrame:
     return scored.withColumn("win_probability", vector_to_array("probability")[1])
 
 
-def win_probability_model(opp_fact: DataFrame, contacts: DataFrame, events: DataFrame) -> DataFrame:
+def win_probability_model(opp_fact: DataFrame, score_changes: DataFrame, events: DataFrame) -> DataFrame:
     """Score every open deal with the probability of being won."""
-    feats = deal_features(opp_fact, contacts, events).cache()
+    feats = deal_features(opp_fact, score_changes, events).cache()
     model = fit_win_model(feats)
     open_deals = feats.filter(~F.col("is_closed"))
     return score_deals(model, open_deals).select(

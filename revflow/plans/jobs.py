@@ -438,7 +438,7 @@ def approx_stage_velocity(spark: SparkSession, root: str) -> DataFrame:
 
 def win_probability_model(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    return sc.win_probability_model(wh.opp_fact, wh.raw.mkt_contacts, wh.raw.marketing_events)
+    return sc.win_probability_model(wh.opp_fact, wh.raw.lead_score_history, wh.raw.marketing_events)
 
 
 # ---- streams and incremental loads -----------------------------------------------------------------------

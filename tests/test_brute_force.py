@@ -108,7 +108,7 @@ def test_win_model_beats_majority_on_held_out_deals(spark, data_dir):
     from revflow.plans.warehouse import Warehouse
 
     wh = Warehouse.from_path(spark, f"{data_dir}/sf0.1")
-    feats = sc.deal_features(wh.opp_fact, wh.raw.mkt_contacts, wh.raw.marketing_events).filter("is_closed")
+    feats = sc.deal_features(wh.opp_fact, wh.raw.lead_score_history, wh.raw.marketing_events).filter("is_closed")
     train, test = feats.randomSplit([0.7, 0.3], seed=11)
     model = sc.fit_win_model(train)
     scored = sc.score_deals(model, test).select(
