@@ -565,6 +565,33 @@ def mart_publish(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def publish_named_models(spark: SparkSession, root: str) -> DataFrame:
+    """Staging models as views, facts and marts as tables, each named after its job."""
+    from revflow.session import work_root
+    from revflow.sources.sinks import publish_models
+
+    wh, dimensions = _wh(spark, root), conformed_dimensions(spark, root)
+    views = (
+        clean_accounts, clean_users, clean_crosswalk, dedupe_contacts, flag_opportunities, flag_late_arriving_history,
+        unify_leads, lifecycle_events, first_touch, enrich_opportunities, stage_spells,
+    )
+    tables = (
+        lead_fact, mql_fact, opportunity_fact, opportunity_stage_fact, funnel_conversion, stage_velocity,
+        cohort_progression, attribution_touches, attribution_fact, attribution_by_campaign, metric_values, metric_catalog,
+        metric_reconciliation, source_freshness,
+    )
+    events = {
+        "staged_activities": wh.activities, "staged_marketing_events": wh.touch_events,
+        "staged_score_history": wh.score_changes, "staged_lifecycle_history": wh.lifecycle_entries,
+    }
+    return publish_models(
+        spark, f"{work_root(spark)}/revflow/models",
+        {job.__name__: job(spark, root) for job in views} | events,
+        {job.__name__: job(spark, root) for job in tables}
+        | {"account_dimension": dimensions.filter("dim = 'account'"), "rep_dimension": dimensions.filter("dim = 'user'")},
+    )
+
+
 def csv_export_sorted(spark: SparkSession, root: str) -> DataFrame:
     from revflow.sources.raw import RAW_SCHEMAS
     from revflow.sources.sinks import csv_export_sorted as export
