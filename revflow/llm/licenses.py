@@ -2,8 +2,8 @@
 
 Statements of a file (its sentences and header lines) are compared with
 licence templates by the cosine of sparse TF-IDF vectors.  A file that states
-no licence takes that of the nearest directory above it with a licence file: a
-file that consists mostly of one licence's statements.
+no licence takes that of the nearest directory above it with a licence file,
+such as LICENSE or COPYING.
 
 Term weights come from all statements of the collection that could concern a
 licence, so a name that everybody mentions weighs little.
@@ -20,8 +20,11 @@ from revflow.sources.raw import table_path
 
 # Cosine from which a statement is taken to name a licence.
 LEAST_COSINE = 0.6
-# Share of a file's characters that licence statements make up in a licence file.
-LICENCE_FILE = 0.3
+# Names of licence files, as LICENSE, COPYING.LESSER, LICENSE-APACHE-2.0.txt or MIT-LICENSE; license.py and lists of other parties' licences are none.
+LICENCE_FILE = (
+    r"(?i)(?:^|/)(?:(?:mit|isc|bsd|apache|[al]?gpl|mpl|cc0)[-_.])?(?:(?:un)?licen[cs]e|copying)"
+    r"(?:[-_][^/.]*(?:\.[0-9]+)*)?(?:\.(?:txt|md|markdown|rst|html?|mit|isc|bsd|apache|[al]?gpl|mpl|lesser))?$"
+)
 
 # Usual statements of common licences by SPDX identifier: notices, titles and telling sentences.
 TEMPLATES = [
@@ -103,26 +106,23 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
 
     A file's own statement that is closest to a template counts first; equal
     ones by the licence's name.  Without any, the file takes the licence of the
-    nearest directory above it that has a licence file (of several, the one with
-    most of its text in licence statements, then the first by path) and
-    ``inherited`` is true.  Null and empty texts state nothing; a null path has
+    nearest directory above it that has a licence file (of several, the first by
+    path) and ``inherited`` is true.  Null and empty texts state nothing; a null path has
     no directory.  What stays without a licence has nulls.
     """
     rows = files.select(F.col(id_col).alias("id"), F.col(path_col).alias("path"), F.coalesce(text_col, F.lit("")).alias("text"))
     named = licence_statements(rows)
-    said = rows.filter(F.col("text").rlike(_HINTS)).select("id", "path", F.length("text").alias("size"), F.explode(F.split("text", _ENDS)).alias("statement"))
+    said = rows.filter(F.col("text").rlike(_HINTS)).select("id", "path", F.explode(F.split("text", _ENDS)).alias("statement"))
     said = said.filter(F.col("statement").rlike(_HINTS)).join(bounded_broadcast(written_copy(named, "licences-named")), "statement")
-    own = said.groupBy("id", "path").agg(
-        F.max_by(F.struct("license", "cosine"), F.struct("cosine", "license")).alias("own"), (F.sum(F.length("statement")) / F.first("size")).alias("share")
-    )
+    own = said.groupBy("id", "path").agg(F.max_by(F.struct("license", "cosine"), F.struct("cosine", "license")).alias("own"))
     own = written_copy(own, "own-licences")
     folder = lambda path: F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
-    granted = own.filter(F.col("share") >= LICENCE_FILE).groupBy(folder(F.col("path")).alias("above")).agg(
-        F.min_by(F.col("own.license"), F.struct(-F.col("share"), "path")).alias("granted")
+    granted = own.filter(F.col("path").rlike(LICENCE_FILE)).groupBy(folder(F.col("path")).alias("above")).agg(
+        F.min_by(F.col("own.license"), "path").alias("granted")
     )
-    # Directories are few beside files: each looks for its nearest ancestor once.
+    # Directories are few beside files: each looks for its nearest ancestor once.  Depth 0 is the top, where paths have no slash.
     parts = F.split("folder", "/")
-    ancestors = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.struct(n.alias("depth"), F.array_join(F.slice(parts, 1, n), "/").alias("above")))
+    ancestors = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.struct(n.alias("depth"), F.array_join(F.slice(parts, 1, n), "/").alias("above")))
     folders = rows.select(folder(F.col("path")).alias("folder")).filter("folder is not null").distinct()
     nearest = folders.select("folder", F.inline(ancestors)).join(granted, "above").groupBy("folder").agg(
         F.max_by(F.struct(F.col("above").alias("license_dir"), "granted"), "depth").alias("from")
@@ -138,7 +138,11 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
-    """The licence of every document, filed by source, language and id."""
+    """The licence of every document.
+
+    Documents inherit only if the table has their file paths in ``path``:
+    sharing a source or a language puts no document under another's licence.
+    """
     docs = spark.read.parquet(table_path(root, "documents"))
-    path = F.concat_ws("/", F.coalesce("source", F.lit("unknown")), F.coalesce("lang", F.lit("und")), F.col("doc_id").cast("string"))
-    return scan_licenses(docs.select("doc_id", path.alias("path"), "text"), id_col="doc_id")
+    path = F.col("path") if "path" in docs.columns else F.lit(None)
+    return scan_licenses(docs.select("doc_id", path.cast("string").alias("path"), "text"), id_col="doc_id")

@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from revflow.llm.decontamination import mark_contamination, phrase_candidates, phrase_windows
-from revflow.llm.licenses import scan_licenses
+from revflow.llm.licenses import document_licenses, scan_licenses
 from revflow.llm.near_duplicates import near_duplicate_classes
 from revflow.llm.warc import header_field, read_records, write_archives
 
@@ -51,6 +51,20 @@ def test_licence_comes_from_the_nearest_directory(spark):
     assert got["a/LICENSE"] == ("MIT", False) and got["z.py"] == (None, False)
 
 
+def test_only_licence_files_pass_a_licence_on(spark, scratch):
+    rows = [(1, "Released under the MIT License.", "s", "en", "a/note.txt"), (2, "A text of its own.", "s", "en", "a/b.txt"),
+            (3, "Licensed under CC BY 4.0.", "s", "en", "c/LICENSE.md"), (4, "Another text.", "s", "en", "c/d/e.txt"), (5, "Released under the MIT License.", "s", "en", "c/d/license.py")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, path string")
+    docs.write.parquet(f"{scratch}/paths/documents.parquet")
+    docs.drop("path").write.parquet(f"{scratch}/plain/documents.parquet")
+    found = lambda root: {r.doc_id: (r.license, r.inherited) for r in document_licenses(spark, root).collect()}
+    own = {1: ("MIT", False), 2: (None, False), 3: ("CC-BY-4.0", False), 5: ("MIT", False)}
+    assert found(f"{scratch}/paths") == {**own, 4: ("CC-BY-4.0", True)}
+    assert found(f"{scratch}/plain") == {**own, 4: (None, False)}
+    top = spark.createDataFrame([("LICENSE", "Released under the MIT License."), ("a/b.py", "code")], "path string, text string")
+    assert {r.path: r.license for r in scan_licenses(top).collect()} == {"LICENSE": "MIT", "a/b.py": "MIT"}
+
+
 @pytest.fixture()
 def small_corpus(spark, scratch):
     rows = [(k, f"the cat number n{k} sat on the mat with dog d{k * 7} and bird b{k * 3} in house h{k}", "en", "s", 0) for k in range(40)]
