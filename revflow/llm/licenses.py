@@ -1,16 +1,24 @@
 """Find the licence that every file of a collection is under.
 
 Statements of a file (its sentences and header lines) are compared with
-licence templates by the cosine of sparse TF-IDF vectors.  A file that states
-no licence takes that of the nearest directory above it with a licence file,
-such as LICENSE or COPYING.
-
-Term weights come from all statements of the collection that could concern a
-licence, so a name that everybody mentions weighs little.
+licence templates by the cosine of sparse TF-IDF vectors, and whole files with
+whole licence texts.  A file that states no licence takes that of the nearest
+directory above it with a licence file: one named so, such as LICENSE or
+COPYING, or one that holds a licence's full text.
+
+Term weights of statements come from all statements of the collection that
+could concern a licence, so a name that everybody mentions weighs little.  Those
+of whole texts come from the licence texts, so that a file's match does not
+depend on the files around it.
 """
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +28,10 @@ from revflow.sources.raw import table_path
 
 # Cosine from which a statement is taken to name a licence.
 LEAST_COSINE = 0.6
+# Cosine from which a whole file is taken to be a licence's text: other names and years of the holders leave more, other licences mostly less.
+LEAST_TEXT_COSINE = 0.87
+# Full texts by SPDX identifier.  They serve comparison only: holders are left out, and the wording need not be the official one to the letter.
+TEXTS = Path(__file__).parent / "licence_texts"
 # Names of licence files, as LICENSE, COPYING.LESSER, LICENSE-APACHE-2.0.txt or MIT-LICENSE; license.py and lists of other parties' licences are none.
 LICENCE_FILE = (
     r"(?i)(?:^|/)(?:(?:mit|isc|bsd|apache|[al]?gpl|mpl|cc0)[-_.])?(?:(?:un)?licen[cs]e|copying)"
@@ -101,24 +113,56 @@ def licence_statements(files: DataFrame, templates: list[tuple[str, str]] = TEMP
     return said.join(best, "id").select("statement", F.col("best.license").alias("license"), F.col("best.cosine").alias("cosine"))
 
 
+def licence_texts() -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(TEXTS.glob("*.txt"))}
+
+
+def full_licences(files: DataFrame, least: float = LEAST_TEXT_COSINE) -> DataFrame:
+    """``text_hash``, ``license`` and ``cosine`` of every distinct text that is a licence's full text.
+
+    ``files`` has ``text``.
+    """
+    uses = {name: Counter(t for t in re.split(r"[\W_]+", text.lower()) if t) for name, text in licence_texts().items()}
+    spread = Counter(term for terms in uses.values() for term in terms)
+    idf = {term: math.log((len(uses) + 1) / (n + 1)) + 1 for term, n in spread.items()}
+    unknown = math.log(len(uses) + 1) + 1
+    norms = [math.sqrt(sum((n * idf[t]) ** 2 for t, n in terms.items())) for terms in uses.values()]
+    rows = [(t, w, [terms[t] * w / norm for terms, norm in zip(uses.values(), norms, strict=True)]) for t, w in idf.items()]
+    known = files.sparkSession.createDataFrame(rows, "term string, idf double, shares array<double>")
+    # Every licence text has one of the hints.  Copies of a text add up to a multiple of its vector, which has the same direction.
+    terms = files.filter(F.col("text").rlike(_HINTS)).select(F.xxhash64("text").alias("text_hash"), F.explode(_terms(F.col("text"))).alias("term"))
+    counted = terms.groupBy("text_hash", "term").agg(F.count(F.lit(1)).alias("uses")).join(F.broadcast(known), "term", "left")
+    weight = F.col("uses") * F.coalesce("idf", F.lit(unknown))
+    sums = counted.groupBy("text_hash").agg(
+        F.sqrt(F.sum(weight**2)).alias("norm"), *[F.sum(weight * F.col("shares")[k]).alias(f"shared{k}") for k in range(len(uses))]
+    )
+    best = F.greatest(*[F.struct((F.col(f"shared{k}") / F.col("norm")).alias("cosine"), F.lit(name).alias("license")) for k, name in enumerate(uses)])
+    return sums.select("text_hash", best.alias("best")).filter(F.col("best.cosine") >= least).select("text_hash", "best.license", "best.cosine")
+
+
 def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "text", id_col: str = "path") -> DataFrame:
     """The licence of every file: ``id_col``, ``path``, ``license``, ``cosine``, ``inherited`` and ``license_dir``.
 
-    A file's own statement that is closest to a template counts first; equal
-    ones by the licence's name.  Without any, the file takes the licence of the
-    nearest directory above it that has a licence file (of several, the first by
-    path) and ``inherited`` is true.  Null and empty texts state nothing; a null path has
+    A full licence text counts first, then the file's own statement that is
+    closest to a template; equal ones by the licence's name.  Without any, the file takes the licence of the
+    nearest directory above it that has a licence file (of several, those named
+    so before others, then the first by path) and ``inherited`` is true.  Null and empty texts state nothing; a null path has
     no directory.  What stays without a licence has nulls.
     """
     rows = files.select(F.col(id_col).alias("id"), F.col(path_col).alias("path"), F.coalesce(text_col, F.lit("")).alias("text"))
     named = licence_statements(rows)
     said = rows.filter(F.col("text").rlike(_HINTS)).select("id", "path", F.explode(F.split("text", _ENDS)).alias("statement"))
     said = said.filter(F.col("statement").rlike(_HINTS)).join(bounded_broadcast(written_copy(named, "licences-named")), "statement")
-    own = said.groupBy("id", "path").agg(F.max_by(F.struct("license", "cosine"), F.struct("cosine", "license")).alias("own"))
+    whole = bounded_broadcast(written_copy(full_licences(rows), "licence-texts"))
+    texts = rows.filter(F.col("text").rlike(_HINTS)).select("id", "path", F.xxhash64("text").alias("text_hash")).join(whole, "text_hash")
+    named = said.select("id", "path", F.lit(False).alias("whole"), "license", "cosine")
+    named = named.unionByName(texts.select("id", "path", F.lit(True).alias("whole"), "license", "cosine"))
+    own = named.groupBy("id", "path").agg(F.max_by(F.struct("license", "cosine", "whole"), F.struct("whole", "cosine", "license")).alias("own"))
     own = written_copy(own, "own-licences")
     folder = lambda path: F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
-    granted = own.filter(F.col("path").rlike(LICENCE_FILE)).groupBy(folder(F.col("path")).alias("above")).agg(
-        F.min_by(F.col("own.license"), "path").alias("granted")
+    is_named = F.col("path").rlike(LICENCE_FILE)
+    granted = own.filter(is_named | F.col("own.whole")).groupBy(folder(F.col("path")).alias("above")).agg(
+        F.min_by(F.col("own.license"), F.struct(~is_named, "path")).alias("granted")
     )
     # Directories are few beside files: each looks for its nearest ancestor once.  Depth 0 is the top, where paths have no slash.
     parts = F.split("folder", "/")

@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from revflow.llm.decontamination import mark_contamination, phrase_candidates, phrase_windows
-from revflow.llm.licenses import document_licenses, scan_licenses
+from revflow.llm.licenses import document_licenses, licence_texts, scan_licenses
 from revflow.llm.near_duplicates import near_duplicate_classes
 from revflow.llm.warc import header_field, read_records, write_archives
 
@@ -65,6 +65,17 @@ def test_only_licence_files_pass_a_licence_on(spark, scratch):
     assert {r.path: r.license for r in scan_licenses(top).collect()} == {"LICENSE": "MIT", "a/b.py": "MIT"}
 
 
+def test_full_licence_texts_are_known_and_passed_on(spark):
+    texts = licence_texts()
+    held = {name: f"Copyright (c) 2019 Jo Example\n\n{text}" for name, text in texts.items()}
+    rows = [(f"{name}/{'LICENSE' if k % 2 else 'terms'}", text) for k, (name, text) in enumerate(held.items())] + [(f"{name}/src/a.py", "code") for name in texts]
+    rows += [("own/note.txt", "We copy " + texts["MIT"][:300] + LONG * 3), ("own/a.py", "code")]
+    got = {r.path: (r.license, r.inherited) for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {p: v for p, v in got.items() if p.endswith("/src/a.py")} == {f"{name}/src/a.py": (name, True) for name in texts}
+    assert all(got[path] == (path.split("/")[0], False) for path, text in rows if text in held.values())
+    assert got["own/a.py"] == (None, False)
+
+
 @pytest.fixture()
 def small_corpus(spark, scratch):
     rows = [(k, f"the cat number n{k} sat on the mat with dog d{k * 7} and bird b{k * 3} in house h{k}", "en", "s", 0) for k in range(40)]
