@@ -1,11 +1,13 @@
 """Extract the main text of web pages by the distribution of their text over lines.
 
-The page is laid out as lines, one per block element.  Markup is stripped, and
-the text lengths of a few neighbouring lines are summed.  Running text makes
-these sums surge, and they dive to nothing where it ends; everything between a
-surge and its dive is kept.  Lines that belong to page furniture (menus,
-banners, forms, comments) count as empty, so they never join a surge, and where
-a page marks its article the lines around it count as empty too.
+The page is laid out as lines, one per block element, and markup is stripped.
+Where a page marks its article, every line in it is kept except page furniture
+(menus, banners, forms, comments).
+
+On other pages the text lengths of a few neighbouring lines are summed.  Running
+text makes these sums surge, and they dive to nothing where it ends; everything
+from the first surge to the last dive is kept.  Furniture counts as empty, so it
+never joins a surge.
 """
 
 from __future__ import annotations
@@ -65,8 +67,9 @@ def _is_furniture(name: str, attributes: str) -> bool:
     return not words.isdisjoint(FURNITURE_WORDS) or bool(_hidden.search(attributes))
 
 
-def page_lines(page: str) -> list[tuple[str, bool]]:
-    """The page's text by line, and whether the line may hold article text.
+def page_lines(page: str) -> tuple[list[tuple[str, bool]], bool]:
+    """The page's text by line with whether the line may hold article text, and
+    whether the page marks its article.
 
     Furniture that wraps an article is no furniture, and a page header inside
     an article is its heading.
@@ -122,13 +125,17 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
         heads = name == "header" and not article
         state.append((bad or (furniture or heads) and k not in wraps, article or name in ARTICLE and not (bad or furniture)))
     marked = any(article and not bad for bad, article in state)
-    return [(" ".join(html.unescape(t).split()), not state[e][0] and (state[e][1] or not marked)) for t, e in lines]
+    return [(" ".join(html.unescape(t).split()), not state[e][0] and (state[e][1] or not marked)) for t, e in lines], marked
 
 
 def main_text(page: str | None) -> str:
-    """The text between surges and dives, its blocks joined by a space; empty if there is none."""
+    """The text of the marked article, or else that between surges and dives, its
+    blocks joined by a space; empty if there is none."""
     kept, lengths = [], []
-    for text, usable in page_lines(page or ""):
+    lines, marked = page_lines(page or "")
+    if marked:
+        return " ".join(text for text, usable in lines if text and usable)
+    for text, usable in lines:
         if text and usable:
             kept.append(text)
             lengths.append(len(text))
@@ -139,10 +146,13 @@ def main_text(page: str | None) -> str:
         return ""
     sums = [sum(lengths[i : i + LINES]) for i in range(len(lengths))]
     least = SURGE * max(sums)
-    out, region, surged = [], [], False
+    out, between, region, surged = [], [], [], False
     for i in range(len(lengths) + 1):
         if i == len(lengths) or sums[i] == 0:  # a dive
-            out += region if surged else []
+            between += region if surged or out else []  # short text between surges belongs to the article
+            if surged:
+                out += between
+                between = []
             region, surged = [], False
         else:
             region += [kept[i]] if kept[i] else []

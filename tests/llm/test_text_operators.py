@@ -120,3 +120,10 @@ def test_article_is_kept_and_furniture_is_not():
     assert main_text(page) == "Title é First paragraph of a longer text that runs on. Ok. Third one with 3 < 4 & more."
     assert main_text(None) == main_text("") == main_text("<nav>Menu</nav><script>x()</script>") == ""
     assert main_text("<article><p>Short.</p></article><p>Around it there is far more text, but not the article.</p>") == "Short."
+
+
+def test_furniture_inside_an_article_costs_no_text():
+    long, advert = "A long paragraph. " * 40, "<div class='ad'>Buy now</div>"
+    body = f"<h1>Title</h1><div class='share'>Share this</div><p>{long}</p>{advert}<p>Short end.</p>"
+    assert main_text(f"<nav>Menu</nav><article>{body}</article><p>{long}</p>") == f"Title {long.strip()} Short end."
+    assert main_text(f"<div><p>{long}</p>{advert}<p>Short.</p>{advert}<p>{long}</p></div>") == f"{long}Short. {long.strip()}"
