@@ -49,22 +49,27 @@ FURNITURE_WORDS = set(
     "sidebar signup skip social sponsor sponsored subscribe teaser toolbar widget".split()
 )
 ARTICLE = {"article", "main"}
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
 _tag = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)", re.S
 )
 _marks = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_id = re.compile(r"(?:^|\s)id\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _hidden = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 _words = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
-def _is_furniture(name: str, attributes: str) -> bool:
+def _is_furniture(name: str, attributes: str, in_article: bool = False) -> bool:
+    """In an article a header is its heading, and a heading's id repeats its words, whatever they are."""
     if name in FURNITURE:
         return True
     if not attributes or name in ("html", "body", *ARTICLE) and "comment" not in attributes:
         return False
+    if in_article and name in HEADINGS:
+        attributes = _id.sub("", attributes)
     words = {w.lower() for m in _marks.finditer(attributes) for w in _words.findall(m[1] or m[2] or m[3] or "")}
-    return not words.isdisjoint(FURNITURE_WORDS) or bool(_hidden.search(attributes))
+    return not words.isdisjoint(FURNITURE_WORDS - {"header"} if in_article else FURNITURE_WORDS) or bool(_hidden.search(attributes))
 
 
 def page_lines(page: str) -> tuple[list[tuple[str, bool]], bool]:
@@ -75,7 +80,7 @@ def page_lines(page: str) -> tuple[list[tuple[str, bool]], bool]:
     an article is its heading.
     """
     lines: list[list] = []  # text parts, element
-    elements: list[tuple[int, str, bool]] = [(-1, "", False)]  # parent, name, is furniture
+    elements: list[tuple[int, str, bool, str]] = [(-1, "", False, "")]  # parent, name, is furniture outside an article, attributes
     wraps: set[int] = set()  # elements around an article
     inside = 0
     text: list[str] = []
@@ -105,7 +110,7 @@ def page_lines(page: str) -> tuple[list[tuple[str, bool]], bool]:
             if up:
                 inside = elements[up][0]
         elif name not in VOID and name != "p":
-            elements.append((inside, name, _is_furniture(name, m[3])))
+            elements.append((inside, name, _is_furniture(name, m[3]), m[3]))
             inside = len(elements) - 1
             if name in ARTICLE and not elements[inside][2]:
                 up = elements[inside][0]
@@ -120,8 +125,9 @@ def page_lines(page: str) -> tuple[list[tuple[str, bool]], bool]:
 
     # From the page inwards: is an element furniture, is it in an article?
     state = [(False, False)]
-    for k, (up, name, furniture) in enumerate(elements[1:], 1):
+    for k, (up, name, furniture, attributes) in enumerate(elements[1:], 1):
         bad, article = state[up]
+        furniture = furniture and (not article or _is_furniture(name, attributes, in_article=True))
         heads = name == "header" and not article
         state.append((bad or (furniture or heads) and k not in wraps, article or name in ARTICLE and not (bad or furniture)))
     marked = any(article and not bad for bad, article in state)

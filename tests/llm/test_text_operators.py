@@ -127,3 +127,9 @@ def test_furniture_inside_an_article_costs_no_text():
     body = f"<h1>Title</h1><div class='share'>Share this</div><p>{long}</p>{advert}<p>Short end.</p>"
     assert main_text(f"<nav>Menu</nav><article>{body}</article><p>{long}</p>") == f"Title {long.strip()} Short end."
     assert main_text(f"<div><p>{long}</p>{advert}<p>Short.</p>{advert}<p>{long}</p></div>") == f"{long}Short. {long.strip()}"
+
+
+def test_article_keeps_its_header_and_headings():
+    head = "<header class='entry-header'><h1 class='entry-title'>Title</h1></header>"
+    body = "<h2 id='related-work'>Related work</h2><p>Text.</p><div class='related'>More posts</div>"
+    assert main_text(f"<div class='site-header'>Site</div><article>{head}{body}</article>") == "Title Related work Text."
