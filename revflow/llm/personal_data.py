@@ -43,7 +43,7 @@ _phone = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _digit = re.compile(r"[0-9]")
 # Anything that might be personal data: runs of seven digits or more, loosely written, and addresses.
 _number = re.compile(r"\+?\(?[0-9](?:[ ().-]{0,2}+[0-9]){6,}+")
-_address = re.compile(r"[^\s@<>,;]++@[^\s@<>,;]++")
+_address = re.compile(r"(?<![^\s@<>,;])[^\s@<>,;]++@[^\s@<>,;]++")  # tried once for every run of characters
 _split = re.compile(r"[^0-9]+")
 
 Span = tuple[int, int, int]  # start, end, kind
@@ -242,10 +242,10 @@ def learn_field(docs: DataFrame, texts: int = TRAINING_TEXTS, id_col: str = "doc
 
 
 def find_spans(text: str, field: SkipChainField) -> list[Span]:
-    """All mentions in a text: those of the patterns, and those that the field adds beside them."""
+    """All mentions in a text: those of the patterns, and those that the field adds."""
     base = pattern_spans(text)
-    tokens = tokens_of(text) if base else []
-    if not tokens:  # nothing well-formed that a loose token could repeat
+    tokens = tokens_of(text)
+    if not tokens:
         return base
     settled = _settled(tokens, base)
     if -1 not in settled:

@@ -45,6 +45,13 @@ def test_field_adds_a_repeated_number_and_leaves_strangers():
     find_spans("1" * 300_000 + "@" * 1000, fit_field([]))  # linear in the text
 
 
+def test_field_finds_an_address_that_stands_alone():
+    # Addresses and numbers made up for this test.
+    field = fit_field([f"Write to user{n}@example.com or call +1 (743) 555-{n:04d}. Order 12345{n:04d} is late." for n in range(200)])
+    text = "Fragen an info@müller.de, Auftrag 123459999."
+    assert [(text[a:b], KINDS[k]) for a, b, k in find_spans(text, field)] == [("info@müller.de", "email")]
+
+
 def test_best_fit_matches_a_plain_search():
     pick = random.Random(2)
     for _ in range(200):
