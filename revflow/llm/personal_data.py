@@ -149,14 +149,23 @@ class SkipChainField:
             if label >= 0:
                 own[i] = -1e3
                 own[i, label] = 0.0
-        edges = edges_of(tokens)
+        # A well-formed mention speaks to every token of its key at once, however many repetitions lie between.
+        known: dict[str, list[int]] = {}
+        for token, label in zip(tokens, fixed, strict=True):
+            if label >= 0:
+                known.setdefault(token.key, []).append(label)
+        for i, token in enumerate(tokens):
+            if fixed[i] < 0 and token.key in known:
+                labels = known[token.key]
+                own[i] += self.edge[1, max(sorted(set(labels)), key=labels.count)]
+        edges = [e for e in edges_of(tokens) if e[2] == 0 or tokens[e[0]].key not in known]
         if edges:
             a, b, kind = (np.array(x) for x in zip(*edges, strict=True))
             source, target = np.concatenate([a, b]), np.concatenate([b, a])
             pair = np.concatenate([self.edge[kind]] * 2)
             back = np.roll(np.arange(2 * len(a)), len(a))
             sent = np.zeros((2 * len(a), NONE + 1))
-            # Messages reach the far end of a chain of repetitions in as many rounds as it is long.
+            # Only repetitions without a well-formed mention are left as chains: they have no label to carry to the far end.
             for _ in range(max(ROUNDS, max(np.bincount(target)) and min(len(tokens), 200))):
                 belief = own.copy()
                 np.add.at(belief, target, sent)

@@ -45,6 +45,16 @@ def test_field_adds_a_repeated_number_and_leaves_strangers():
     find_spans("1" * 300_000 + "@" * 1000, fit_field([]))  # linear in the text
 
 
+def test_a_mention_reaches_every_repetition():
+    # Numbers made up for this test.  Most bare numbers in the training texts are no phone numbers.
+    gap = " word" * 12
+    strays = lambda n: "".join(f" Ref 212-30{j}-{n:04d}{gap} ref 212-30{j}-{n:04d}.{gap}" for j in range(3))
+    field = fit_field([f"Call +1 (743) 555-{n:04d} now or +1 (743) 555-{n:04d}.{strays(n)}" for n in range(200)])
+    repeated = f"{gap} 743-555-3824" * 600
+    assert [k for _, _, k in find_spans(f"Call +1 (743) 555-3824.{repeated}", field)] == [KINDS.index("phone")] * 601
+    assert find_spans(f"Call us.{repeated}", field) == []
+
+
 def test_field_finds_an_address_that_stands_alone():
     # Addresses and numbers made up for this test.
     field = fit_field([f"Write to user{n}@example.com or call +1 (743) 555-{n:04d}. Order 12345{n:04d} is late." for n in range(200)])
