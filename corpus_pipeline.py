@@ -34,9 +34,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    copies = near_duplicate_classes(docs).filter("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of every group of near duplicates: the one with the smallest id.
+
+    Rows that repeat an id or have none count as documents of their own.
+    """
+    rows = written_copy(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    classes = near_duplicate_classes(rows, id_col="row").join(rows.select("row", "doc_id"), "row")
+    kept = classes.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")).alias("first"))
+    return rows.join(kept.select("first.row"), "row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

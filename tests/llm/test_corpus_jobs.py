@@ -21,6 +21,13 @@ def test_near_duplicate_classes(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [(1, LONG), (1, LONG), (None, LONG), (None, "other words here"), (None, "other words here"), (3, "a third text"), (2, "a third text"), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(1, LONG), (None, "other words here"), (2, "a third text"), (4, None), (4, None)], key=str)
+
+
 def test_contamination_counts_words_in_any_window(spark):
     items = spark.createDataFrame([("a", "w1 w2 w3 w4 w5 w6 w7 w8 w9 w10 w11"), ("b", "Short one"), ("c", None), ("d", "...")], "item_id string, text string")
     rows = [(1, "x W1 w2,w3 w4 w5 w6 w7 w8 w9 w10 w11 y"), (2, "a short one short one"), (3, None), (4, "w1 w2 w3"), (5, "")]
