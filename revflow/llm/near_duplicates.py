@@ -21,7 +21,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,7 +60,7 @@ class Shingles:
     def __call__(self, text: str | None) -> np.ndarray:
         """One hash per shingle, in text order; a text of fewer than five words is one shingle."""
         found, known = _word.findall((text or "").lower()), self.words
-        if len(known) > 1_000_000:
+        if len(known) > 200_000:
             known.clear()
         for word in set(found).difference(known):
             # A hash that is the same in every process.
@@ -139,18 +139,23 @@ def _sketch_table(docs: DataFrame) -> DataFrame:
     """``id``, ``copy`` (equal for texts of the same words) and ``keys``."""
     kind = docs.schema["id"].dataType.simpleString()
 
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles()
         for batch in batches:
             copies, keys = [], []
-            for text in batch["text"]:
+            for value in batch.column("text"):
+                text = value.as_py() or ""
                 found = shingles(text)
-                words = " ".join(_word.findall((text or "").lower())) if len(found) else (text or "")
+                words = " ".join(_word.findall(text.lower())) if len(found) else text
                 copies.append(_text_hash(words) - (1 << 63) if words else None)
                 keys.append(sketches(found))
-            yield pd.DataFrame({"id": batch["id"], "copy": pd.array(copies, "Int64"), "keys": keys})
+            ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))
+            out = pa.RecordBatch.from_arrays([batch.column("id"), pa.array(copies, pa.int64()), lists], ["id", "copy", "keys"])
+            del batch  # the next one need not lie beside it
+            yield out
 
-    return docs.mapInPandas(sketch, f"id {kind}, copy long, keys array<long>")
+    return docs.select("id", "text").mapInArrow(sketch, f"id {kind}, copy long, keys array<long>")
 
 
 def _compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -158,12 +163,12 @@ def _compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     kind = docs.schema["id"].dataType.simpleString()
     pairs = written_copy(pairs, "candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.join(bounded_broadcast(written_copy(wanted, "candidate-ids")), "id", "left_semi")
+    texts = docs.filter("id is not null").join(bounded_broadcast(written_copy(wanted, "candidate-ids")), "id", "left_semi")
     both = pairs.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a").join(
         texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b"
     )
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, held, characters = Shingles(), {}, 0
 
         def remembered(text: str | None) -> np.ndarray:
@@ -177,10 +182,12 @@ def _compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             return held[text]
 
         for batch in batches:
-            found = [aligned_similarity(remembered(a), remembered(b)) for a, b in zip(batch["text_a"], batch["text_b"], strict=True)]
-            yield pd.DataFrame({"a": batch["a"], "b": batch["b"], "similarity": [s for s, _ in found], "loose": [t for _, t in found]})
+            found = [aligned_similarity(remembered(a.as_py()), remembered(b.as_py())) for a, b in zip(batch["text_a"], batch["text_b"], strict=True)]
+            columns = [batch["a"], batch["b"], pa.array([s for s, _ in found], pa.float64()), pa.array([t for _, t in found], pa.float64())]
+            del batch
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "similarity", "loose"])
 
-    return both.select("a", "b", "text_a", "text_b").mapInPandas(compare, f"a {kind}, b {kind}, similarity double, loose double")
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}, similarity double, loose double")
 
 
 def _components(groups: DataFrame, docs: DataFrame) -> DataFrame | None:
@@ -224,11 +231,12 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     ``class_id`` is the smallest id that chains of links of similarity 0.8 or
     more connect to the document.  Texts of the same words are one class.  Texts
     without words are copies only if equal; null and empty texts are copies of
-    nothing.  Rows that repeat an id share its class.
+    nothing.  Rows that repeat an id share its class.  A row without an id has
+    the class of an identified text of the same words, or null if there is none.
     """
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id is not null")
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     table = written_copy(_sketch_table(docs), "sketches")
-    first = table.filter("copy is not null").groupBy("copy").agg(F.min("id").alias("first"), F.min_by("keys", "id").alias("keys"))
+    first = table.filter("copy is not null").groupBy("copy").agg(F.min("id").alias("first"), F.min_by("keys", "id").alias("keys")).filter("first is not null")
     first = written_copy(first, "distinct-texts")
     keyed = first.select(F.col("first").alias("id"), F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
