@@ -157,6 +157,20 @@ def _padded(grams: np.ndarray, order: int) -> list[str]:
     return [str(g).ljust(order) for g in grams]
 
 
+def steps(texts: list[str], characters: int = 1_000_000) -> Iterator[list[int]]:
+    """Places of the texts that have letters, about a million characters at a time."""
+    step, size = [], 0
+    for i, text in enumerate(texts):
+        if text:
+            step.append(i)
+            size += len(text)
+            if size > characters:
+                yield step
+                step, size = [], 0
+    if step:
+        yield step
+
+
 def learn_languages(
     docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
 ) -> LanguageModels | None:
@@ -186,13 +200,20 @@ def learn_languages(
             return None
         gathered = pd.concat(parts)
     models = fit_models(gathered)
-    known = sample.filter(~counted).select("lang", "text").toPandas()
-    known = known[known["lang"].isin(models.languages)]
+    held = docs.sparkSession.sparkContext.broadcast(models)
+
+    def own_entropy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch = batch[batch["lang"].isin(held.value.languages)]
+            clean, own = [letters(t) for t in batch["text"]], np.searchsorted(held.value.languages, batch["lang"])
+            for step in steps(clean):
+                entropy, chars = held.value.cross_entropy([clean[i] for i in step])
+                yield pd.DataFrame({"own": own[step], "ours": entropy[np.arange(len(step)), own[step]], "chars": chars})
+
+    known = sample.filter(~counted).select("lang", "text").mapInPandas(own_entropy, "own int, ours double, chars long").toPandas()
     models.usual, models.spread = np.full(len(models.languages), 3.0), np.full(len(models.languages), 1.0)
     if len(known):
-        entropy, chars = models.cross_entropy([letters(t) for t in known["text"]])
-        own = np.searchsorted(models.languages, known["lang"])
-        ours = entropy[np.arange(len(own)), own]
+        own, ours, chars = (known[c].to_numpy() for c in ("own", "ours", "chars"))
         for k in range(len(models.languages)):
             if (own == k).any():
                 models.usual[k] = np.median(ours[own == k])
@@ -215,17 +236,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels | None, text_col:
     def name(texts: pd.Series) -> pd.DataFrame:
         models, out = held.value, pd.DataFrame({"lang_pred": UNKNOWN, "lang_score": 0.0, "lang_rejected": True}, index=range(len(texts)))
         clean = [letters(t) for t in texts]
-        some = [i for i, t in enumerate(clean) if t]
-        step, size, parts = [], 0, []
-        for i in some:  # about a million characters at a time
-            step.append(i)
-            size += len(clean[i])
-            if size > 1_000_000:
-                parts.append(step)
-                step, size = [], 0
-        for step in [*parts, step] if models else []:
-            if not step:
-                continue
+        for step in steps(clean) if models else []:
             entropy, chars = models.cross_entropy([clean[i] for i in step])
             best = entropy.argmin(axis=1)
             odds = np.exp((entropy.min(axis=1)[:, None] - entropy) * np.minimum(chars, 100)[:, None])
