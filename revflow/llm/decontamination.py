@@ -96,13 +96,14 @@ def mark_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
 
     A word is hit if it lies in any occurrence of a window of ``items``.  Null
     and empty texts have no words; without items nothing is hit.  Rows that
-    repeat an id must repeat its text.  An earlier column of that name is replaced.
+    repeat an id, or have none, are judged by their own texts.  An earlier column
+    of that name is replaced.
     """
     phrases = written_copy(phrase_windows(items, item_id, item_text), "phrases")
     exact = phrase_candidates(docs, phrases, id_col, text_col).distinct().join(bounded_broadcast(phrases), "phrase")
     by_doc = exact.groupBy("doc").agg(F.collect_list(F.struct("start", "terms", "items")).alias("found"))
     kept = docs.drop("contamination")
-    joined = kept.join(by_doc.withColumnRenamed("doc", "_doc").withColumnRenamed("found", "_found"), F.col(id_col) == F.col("_doc"), "left")
+    joined = kept.join(by_doc.withColumnRenamed("doc", "_doc").withColumnRenamed("found", "_found"), F.col(id_col).eqNullSafe(F.col("_doc")), "left")
     same = lambda w, p: F.forall(F.sequence(F.lit(0), F.size(p["terms"]) - 1), lambda k: F.get(w, p["start"] + k) == F.get(p["terms"], k))
     # The document's own words confirm each candidate.
     confirmed = F.transform(

@@ -30,7 +30,7 @@ LEAST_SHARED = 100
 # Pages per archive file at most.
 PAGES_PER_FILE = 50_000
 
-_length = re.compile(r"^Content-Length:[ \t]*([0-9]{1,18})[ \t]*\r?$", re.I | re.M)
+_length = re.compile(rb"^Content-Length:[ \t]*([0-9]{1,18})[ \t]*\r?$", re.I | re.M)
 
 
 def revisits(pages: DataFrame, id_col: str, html_col: str) -> DataFrame:
@@ -51,7 +51,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     with the smallest id is a ``response``; the others are ``revisit`` records
     that name it and carry no payload.  Null html is an empty payload, a null
     url an empty target.  Rows repeated whole give the response again.  Ids
-    must be whole numbers or text without line breaks.
+    must be whole numbers or text without line breaks; a page without one is a
+    response with an empty name.
     """
     shared = bounded_broadcast(written_copy(revisits(pages, id_col, html_col), "revisits"))
     page = F.coalesce(F.col(html_col), F.lit(""))
@@ -60,7 +61,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         page.alias("html"), F.sha2(page, 256).alias("digest"), F.octet_length(page).alias("size"),
     ).join(shared, "id", "left")
     again = F.col("first").isNotNull()
-    uri = lambda c: F.concat(F.lit("<urn:page:"), c.cast("string"), F.lit(">\r\n"))
+    uri = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">\r\n"))
     record = F.concat(
         F.lit(f"{OPENING}WARC-Type: "), F.when(again, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: "), uri(F.col("id")),
@@ -82,7 +83,7 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
     """The archives cut before every opening line, in file order within each split."""
     return (
         spark.read.option("lineSep", OPENING).text(path)
-        .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"))
+        .select(F.col("value").cast("binary").alias("value"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"))
     )
 
 
@@ -100,16 +101,15 @@ def _candidates(spark: SparkSession, path: str) -> DataFrame:
             for value, file, split in zip(batch["value"], batch["file"], batch["split"], strict=True):
                 if (file, split) != where:
                     where, at, number = (file, split), 0, 0
-                head, parted, payload = value.partition(END)
+                head, parted, body = value.partition(END.encode())
                 m = _length.search(head) if parted else None
                 step = digest = None
-                body = payload.encode()
-                size = len(head.encode()) + len(parted) + len(body) + len(OPENING)
+                size = len(value) + len(OPENING)
                 if m:
                     length = int(m[1])
-                    step = len(OPENING) + len(head.encode()) + len(END) + length + len(END)
+                    step = len(OPENING) + len(head) + len(END) + length + len(END)
                     digest = hashlib.sha256(body[:length]).hexdigest() if len(body) >= length else None
-                rows.append((file, split, number, at, size, step, head if m else None, digest))
+                rows.append((file, split, number, at, size, step, head.decode("utf-8", "replace") if m else None, digest))
                 at += size
                 number += 1
             yield pd.DataFrame(rows, columns=["file", "split", "number", "at", "size", "step", "head", "digest"]).astype({"step": "Int64"})
@@ -145,7 +145,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of the archives below ``path``: ``file``, ``start``, ``header`` and
     ``payload_digest``, computed from the payload as it was read.
 
-    Openings inside payloads are no records.  A folder without records gives no rows.
+    Payloads are bytes in any encoding; headers are UTF-8.  Openings inside
+    payloads are no records.  A folder without records gives no rows.
     """
     found = written_copy(_candidates(spark, path), "record-candidates")
     # A piece's offset in its file is that of its split, the sizes of all splits before it.
@@ -185,10 +186,10 @@ def _joined(spark: SparkSession, path: str, placed: DataFrame, parted: DataFrame
                 numbers.append(n)
             yield batch.assign(number=numbers)
 
-    pieces = _pieces(spark, path).mapInPandas(number, "value string, file string, split long, number long")
-    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("start", "value"))), lambda p: p["value"]), OPENING)
+    pieces = _pieces(spark, path).mapInPandas(number, "value binary, file string, split long, number long")
+    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("start", "value"))), lambda p: p["value"].cast("string")), OPENING)
     joined = pieces.join(needed, ["file", "split", "number"]).groupBy("file", "opens").agg(text.alias("text"))
-    body = F.expr("substring(encode(text, 'UTF-8'), octet_length(header) + 5, step - octet_length(header) - 18)")
+    body = F.expr("substring(cast(text AS binary), octet_length(header) + 5, step - octet_length(header) - 18)")
     return joined.withColumnRenamed("opens", "start").join(parted, ["file", "start"]).select(
         "file", "start", "header", F.sha2(body, 256).alias("payload_digest")
     )
@@ -208,7 +209,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     path = f"{work_root(spark)}/revflow/archives/{uuid.uuid4().hex}"
     write_archives(pages, path)
     records = read_records(spark, path)
-    kind, page = header_field("WARC-Type"), lambda field: F.regexp_extract(header_field(field), r"<urn:page:(-?\d+)>", 1).cast("long")
+    kind, page = header_field("WARC-Type"), lambda field: F.regexp_extract(header_field(field), r"<urn:page:(-?\d+)>", 1).try_cast("long")
     again = kind == "revisit"
     return records.select(
         page("WARC-Record-ID").alias("page_id"),
