@@ -156,3 +156,26 @@ def next_in_group(
             for v in values
         ],
     )
+
+
+def carry_forward(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], bucket: Column, values: Sequence[str], prefix: str = "last_"
+) -> DataFrame:
+    """Add each row's latest non-null ``values`` at or before it, within its group.
+
+    This is an as-of join once the rows of both sides are in one frame.
+    ``order`` and ``bucket`` are as in :func:`next_in_group`: a window fills the
+    rows of each (group, bucket) cell, and what the cell starts with comes from
+    the group's earlier cells, so no task needs a whole group.  Wrap a value in
+    a struct if its nulls count.
+    """
+    keyed = _in_cells(df, group, bucket)
+    at = F.struct(*[F.col(c) for c in order])
+    cells = keyed.groupBy("_cell").agg(*[F.max_by(v, F.when(F.col(v).isNotNull(), at)).alias(f"_in_{v}") for v in values])
+    earlier = Window.partitionBy("_cell.group").orderBy("_cell.bucket").rowsBetween(Window.unboundedPreceding, -1)
+    start = cells.select("_cell", *[F.last(f"_in_{v}", ignorenulls=True).over(earlier).alias(f"_start_{v}") for v in values])
+    so_far = Window.partitionBy("_cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = keyed.withColumns({f"_here_{v}": F.last(v, ignorenulls=True).over(so_far) for v in values})
+    return filled.join(start, "_cell").select(
+        *df.columns, *[F.coalesce(f"_here_{v}", f"_start_{v}").alias(prefix + v) for v in values]
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from revflow.config import DEFAULT, FunnelConfig
 from revflow.functions.dates import hour_index, month_start
-from revflow.functions.frames import rank_in_group, with_overall
+from revflow.functions.frames import carry_forward, rank_in_group, with_overall
 from revflow.functions.rounding import ratio_half_up, round_half_up_double
 from revflow.operators.leads import sla_limit
 
@@ -177,3 +177,32 @@ def mql_threshold_curve(lead_fact_wide: DataFrame, score_changes: DataFrame, ste
         (F.col("step") * step).alias("threshold"), "mqls", "reached_sql", "reached_opp", F.col("is_won").alias("won"),
         ratio_half_up("is_won", "mqls", 4).alias("won_share"),
     )
+
+
+def state_at_touch(events: DataFrame, scores: DataFrame, lifecycle: DataFrame) -> DataFrame:
+    """Every marketing touch with the lead score and lifecycle stage in force at that moment.
+
+    ``lifecycle`` has the lifecycle events, with their stage order.  Score
+    changes, stage entries and touches go into one ordered frame per contact, in
+    which the latest state is carried forward; of changes at one time the one
+    with the largest id counts, of stages the furthest.  Changes at the time of
+    a touch are in force.  Touches without a time have no state.
+    """
+    touches = events.select("event_id", "hs_contact_id", "event_at_utc").dropDuplicates(["event_id"])
+    row = lambda at, tie, **values: [
+        "hs_contact_id", F.col(at).alias("at"), F.lit(tie[0]).alias("turn"), tie[1].cast("string").alias("tie"),
+        *[values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in
+          (("event_id", "string"), ("score", "struct<value:int>"), ("stage", "string"))],
+    ]
+    merged = (
+        scores.select(*row("changed_at", (0, F.col("score_event_id")), score=F.struct(F.col("new_score").alias("value"))))
+        .unionByName(lifecycle.select(*row("entered_at", (0, F.col("stage_order")), stage=F.col("lifecycle_stage"))))
+        .unionByName(touches.select(*row("event_at_utc", (1, F.col("event_id")), event_id=F.col("event_id"))))
+        .filter("at is not null")
+    )
+    known = carry_forward(merged, ["hs_contact_id"], ["at", "turn", "tie"], hour_index("at"), ["score", "stage"])
+    timed = known.filter("turn = 1").select(
+        "event_id", "hs_contact_id", F.col("at").alias("event_at_utc"), F.col("last_score.value").alias("lead_score"),
+        F.col("last_stage").alias("lifecycle_stage"),
+    )
+    return timed.unionByName(touches.filter("event_at_utc is null"), allowMissingColumns=True)

@@ -17,6 +17,7 @@ from revflow.operators import cleaning as cl
 from revflow.operators import funnel as fn
 from revflow.operators import identity as idn
 from revflow.operators import insights as ins
+from revflow.operators import journeys as jn
 from revflow.operators import leads as ld
 from revflow.operators import matching as mc
 from revflow.operators import metrics as mt
@@ -26,6 +27,7 @@ from revflow.operators import reconcile as rc
 from revflow.operators import reports as rp
 from revflow.operators import scoring as sc
 from revflow.operators import volumes as vl
+from revflow.operators import workload as wl
 from revflow.plans.warehouse import Warehouse
 from revflow.sources.raw import read_raw
 
@@ -529,6 +531,36 @@ def contact_account_match(spark: SparkSession, root: str) -> DataFrame:
     return mc.contact_account_match(wh.raw.mkt_contacts, wh.raw.crm_accounts)
 
 
+def time_to_win_curve(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return ol.time_to_win_curve(wh.opp_fact, wh.cfg)
+
+
+def open_amount_changes(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return ol.open_amount_changes(wh.enriched_opps, wh.cfg)
+
+
+def rep_peak_open_deals(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return wl.rep_peak_open_deals(wh.staged_opps, wh.users, wh.cfg)
+
+
+def state_at_touch(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return ins.state_at_touch(wh.raw.marketing_events, wh.raw.lead_score_history, wh.lifecycle)
+
+
+def removal_effect_attribution(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return jn.removal_effect_attribution(jn.closed_journeys(wh.touches, wh.opp_fact))
+
+
+def winning_journeys(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return jn.winning_journeys(jn.closed_journeys(wh.touches, wh.opp_fact), wh.raw.marketing_events)
+
+
 # ---- landing, publishing and exports --------------------------------------------------------------------
 
 def raw_extract_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -62,7 +62,7 @@ def oracle_query(name: str) -> str:
     visit(name)
     ctes = [f"{n} AS (\n{_body(files[n])}\n)" for n in order[:-1]]
     main = _body(files[name])
-    sql = ("WITH " + ",\n".join(ctes) + "\n" + main) if ctes else main
+    sql = ("WITH " + ",\n".join(ctes) + f"\nSELECT * FROM (\n{main}\n)") if ctes else main
     for marker, text in _substitutions().items():
         sql = sql.replace(marker, text)
     return sql
