@@ -38,6 +38,8 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
 
 # Facts read by several branches of the KPI table; computed once per job.
 KPI_FACTS = ("opp_fact", "lead_fact_wide")
+# Where the approved values of the KPIs are published, below the shared work folder.
+APPROVED_KPIS = "revflow/approved_kpis"
 
 
 def _wh_kpis(spark: SparkSession, root: str) -> Warehouse:
@@ -269,8 +271,16 @@ def metric_values(spark: SparkSession, root: str) -> DataFrame:
     return _wh_kpis(spark, root).metric_values
 
 
+def _approved_specs(spark: SparkSession):
+    """The KPIs with the values of the run approved last in the shared folder, if any."""
+    from revflow.plans.approval import approved_specs
+    from revflow.session import work_root
+
+    return approved_specs(spark, f"{work_root(spark)}/{APPROVED_KPIS}")
+
+
 def metric_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return _wh_kpis(spark, root).catalog
+    return mt.metric_catalog(_wh_kpis(spark, root).metric_values, _approved_specs(spark))
 
 
 def kpi_month_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -355,7 +365,7 @@ check_source_recency = _check("check_source_recency")
 def check_golden_values(spark: SparkSession, root: str) -> DataFrame:
     from revflow.operators import checks as ck
 
-    return ck.check_golden_values(_wh_kpis(spark, root).metric_values)
+    return ck.check_golden_values(_wh_kpis(spark, root).metric_values, _approved_specs(spark))
 
 
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
@@ -472,6 +482,23 @@ def mql_crossing_stream(spark: SparkSession, root: str) -> DataFrame:
     return mql_crossing_result(spark, out)
 
 
+def rolling_campaign_reach(spark: SparkSession, root: str) -> DataFrame:
+    from revflow.operators import reach
+
+    daily = f"{_run_dir(spark, 'campaign_reach')}/daily"
+    reach.daily_reach(read_raw(spark, root, "marketing_events")).write.parquet(daily)
+    return reach.rolling_reach(spark.read.parquet(daily), DEFAULT)
+
+
+def touch_sessions_stream(spark: SparkSession, root: str) -> DataFrame:
+    from revflow.sources.raw import table_path
+    from revflow.streaming.touch_sessions import run_touch_sessions, touch_sessions_result
+
+    out = _run_dir(spark, "touch_sessions_stream")
+    run_touch_sessions(spark, table_path(root, "marketing_events"), out)
+    return touch_sessions_result(spark, out)
+
+
 def marketing_event_merge(spark: SparkSession, root: str) -> DataFrame:
     from revflow.plans.incremental import merge_touch_batches, merged_touches
 
@@ -561,6 +588,21 @@ def winning_journeys(spark: SparkSession, root: str) -> DataFrame:
     return jn.winning_journeys(jn.closed_journeys(wh.touches, wh.opp_fact), wh.raw.marketing_events)
 
 
+def company_name_near_match(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return mc.company_name_near_match(wh.raw.mkt_contacts, wh.raw.crm_accounts)
+
+
+def contact_merge(spark: SparkSession, root: str) -> DataFrame:
+    from revflow.plans.contact_merge import merge_contacts
+
+    wh = _wh(spark, root)
+    return merge_contacts(
+        wh.raw.mkt_contacts, wh.crosswalk, wh.raw.marketing_events, wh.raw.lead_score_history, wh.opp_fact,
+        _run_dir(spark, "contact_merge"), wh.cfg,
+    )
+
+
 # ---- landing, publishing and exports --------------------------------------------------------------------
 
 def raw_extract_ingest(spark: SparkSession, root: str) -> DataFrame:

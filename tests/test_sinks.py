@@ -25,6 +25,9 @@ def test_named_table_follows_each_publish(spark, scratch):
     publish_table(spark.createDataFrame([(1,)], "x int"), base, "published_numbers")
     publish_table(spark.createDataFrame([(2, "b")], "x int, y string"), base, "published_numbers")
     assert [tuple(r) for r in spark.table("published_numbers").collect()] == [(2, "b")]
+    publish_table(spark.createDataFrame([(3, "c")], "x int, y string"), base, "published_numbers")
+    assert [tuple(r) for r in spark.table("published_numbers").collect()] == [(3, "c")]
+    assert spark.catalog.getTable("published_numbers").tableType == "EXTERNAL"
 
 
 def test_publish_that_stops_before_its_commit_leaves_the_old_table(spark, scratch, monkeypatch):
