@@ -48,7 +48,15 @@ FURNITURE_WORDS = set(
     "notice notices notification pagination popup promo promoted promotion related replies reply respond search share sharing "
     "sidebar signup skip social sponsor sponsored subscribe teaser toolbar widget".split()
 )
+# Those of them that also occur in the names of articles' sections, as in "market-share", and the words
+# they go with where they mean furniture.
+WEAK_WORDS = set("alert notice notices promotion related reply replies respond search share skip social".split())
+FILLER_WORDS = set(
+    "area bar block bottom box button buttons container content icons inner items links list page post posts section site top wrapper".split()
+)
 ARTICLE = {"article", "main"}
+# Elements within a paragraph, although they stand on lines of their own.
+IN_PARAGRAPH = set("br button label option select".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
 _tag = re.compile(
@@ -68,13 +76,20 @@ def _is_furniture(name: str, attributes: str, in_article: bool = False) -> bool:
         return False
     if in_article and name in HEADINGS:
         attributes = _id.sub("", attributes)
-    words = {w.lower() for m in _marks.finditer(attributes) for w in _words.findall(m[1] or m[2] or m[3] or "")}
-    return not words.isdisjoint(FURNITURE_WORDS - {"header"} if in_article else FURNITURE_WORDS) or bool(_hidden.search(attributes))
+    if _hidden.search(attributes):
+        return True
+    known = FURNITURE_WORDS - {"header"} if in_article else FURNITURE_WORDS
+    for value in _marks.finditer(attributes):
+        for mark in (value[1] or value[2] or value[3] or "").split():
+            words = {w.lower() for w in _words.findall(mark)}
+            if words & known - WEAK_WORDS or words & known and words <= known | FILLER_WORDS:
+                return True
+    return False
 
 
-def page_lines(page: str) -> tuple[list[tuple[str, bool]], bool]:
-    """The page's text by line with whether the line may hold article text, and
-    whether the page marks its article.
+def page_lines(page: str) -> list[tuple[str, bool, int]]:
+    """The page's text by line, with whether the line may hold article text and
+    which marked article it is in; 0 throughout if the page marks none.
 
     Furniture that wraps an article is no furniture, and a page header inside
     an article is its heading.
@@ -103,13 +118,19 @@ def page_lines(page: str) -> tuple[list[tuple[str, bool]], bool]:
             continue
         if name in BLOCKS or name in FURNITURE:
             end_line()
+            if not m[1] and name not in IN_PARAGRAPH:  # ends a paragraph that is still open
+                up = inside
+                while up and elements[up][1] not in BLOCKS:
+                    up = elements[up][0]
+                if elements[up][1] == "p":
+                    inside = elements[up][0]
         if m[1]:
             up = inside
             while up and elements[up][1] != name:
                 up = elements[up][0]
             if up:
                 inside = elements[up][0]
-        elif name not in VOID and name != "p":
+        elif name not in VOID:
             elements.append((inside, name, _is_furniture(name, m[3]), m[3]))
             inside = len(elements) - 1
             if name in ARTICLE and not elements[inside][2]:
@@ -124,30 +145,33 @@ def page_lines(page: str) -> tuple[list[tuple[str, bool]], bool]:
     end_line()
 
     # From the page inwards: is an element furniture, is it in an article?
-    state = [(False, False)]
+    state = [(False, 0)]
     for k, (up, name, furniture, attributes) in enumerate(elements[1:], 1):
         bad, article = state[up]
         furniture = furniture and (not article or _is_furniture(name, attributes, in_article=True))
         heads = name == "header" and not article
-        state.append((bad or (furniture or heads) and k not in wraps, article or name in ARTICLE and not (bad or furniture)))
+        opens = k if name in ARTICLE and not (bad or furniture) else 0
+        state.append((bad or (furniture or heads) and k not in wraps, article or opens))
     marked = any(article and not bad for bad, article in state)
-    return [(" ".join(html.unescape(t).split()), not state[e][0] and (state[e][1] or not marked)) for t, e in lines], marked
+    return [(" ".join(html.unescape(t).split()), not state[e][0] and (state[e][1] > 0 or not marked), state[e][1]) for t, e in lines]
 
 
 def main_text(page: str | None) -> str:
-    """The text of the marked article, or else that between surges and dives, its
-    blocks joined by a space; empty if there is none."""
-    kept, lengths = [], []
-    lines, marked = page_lines(page or "")
-    if marked:
-        return " ".join(text for text, usable in lines if text and usable)
-    for text, usable in lines:
+    """The text between surges and dives of the page's text, its blocks joined by a space; empty if there is none.
+
+    On a page that marks articles, the text around them is left out, and a surge
+    anywhere in an article takes in all of it, however short its other lines are.
+    """
+    kept, lengths, last = [], [], 0
+    for text, usable, article in page_lines(page or ""):
+        # Furniture parts the text around it, unless that is one article; so does the end of an article.
+        if article != last or text and not usable and not article:
+            kept += [""] * LINES
+            lengths += [0] * LINES
+        last = article
         if text and usable:
             kept.append(text)
             lengths.append(len(text))
-        elif text:  # furniture parts the text around it
-            kept += [""] * LINES
-            lengths += [0] * LINES
     if not any(lengths):
         return ""
     sums = [sum(lengths[i : i + LINES]) for i in range(len(lengths))]

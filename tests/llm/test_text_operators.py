@@ -150,3 +150,15 @@ def test_article_keeps_its_header_and_headings():
     head = "<header class='entry-header'><h1 class='entry-title'>Title</h1></header>"
     body = "<h2 id='related-work'>Related work</h2><p>Text.</p><div class='related'>More posts</div>"
     assert main_text(f"<div class='site-header'>Site</div><article>{head}{body}</article>") == "Title Related work Text."
+
+
+def test_text_surges_decide_between_marked_articles():
+    long = "A long paragraph of the story. " * 30
+    teasers = "".join(f"<article><h3>Teaser {k}</h3><p>Read on.</p></article>" for k in range(3))
+    assert main_text(f"<body><article><h1>Story</h1><p>{long}</p><p>End.</p></article>{teasers}</body>") == f"Story {long}End."
+
+
+def test_paragraphs_can_be_furniture_and_sections_can_have_telling_names():
+    section = "<section class='market-share'><p>Its share grew.</p></section><div id='social-history'>A history.</div>"
+    page = f"<article><p class='ad'>Buy<p>Text one.<p hidden>Secret</p><p>Text <b>two</b>.</p>{section}<div class='share-buttons'>Share</div></article>"
+    assert main_text(page) == "Text one. Text two . Its share grew. A history.".replace("two .", "two.")
