@@ -499,6 +499,20 @@ def touch_sessions_stream(spark: SparkSession, root: str) -> DataFrame:
     return touch_sessions_result(spark, out)
 
 
+def response_alert_stream(spark: SparkSession, root: str) -> DataFrame:
+    from revflow.session import written_copy
+    from revflow.sources.raw import table_path
+    from revflow.streaming.response_alerts import response_alerts, run_response_alerts
+
+    out, wh = _run_dir(spark, "response_alert_stream"), _wh(spark, root)
+    leads = wh.leads.filter(~F.col("is_internal")).select("lead_id", "segment", "hs_contact_id", "sf_lead_id")
+    run_response_alerts(
+        spark, table_path(root, "lead_score_history"), table_path(root, "crm_activities"), written_copy(leads, "alert-leads"),
+        wh.users, out, DEFAULT.anchor_ts,
+    )
+    return response_alerts(spark, out)
+
+
 def marketing_event_merge(spark: SparkSession, root: str) -> DataFrame:
     from revflow.plans.incremental import merge_touch_batches, merged_touches
 
