@@ -86,29 +86,18 @@ def stage_name_of(stage_num: Column) -> Column:
     return expr
 
 
-def stage_spells(history: DataFrame, staged_opps: DataFrame, cfg: FunnelConfig = DEFAULT) -> DataFrame:
-    """Time in each open sales stage.
+def with_next_change(history: DataFrame) -> DataFrame:
+    """Stage changes with the time of the deal's next one (by ``changed_at`` then ``history_id``), null for its last."""
+    return next_in_group(history, ["opp_id"], ["changed_at", "history_id"], hour_index("changed_at"), ["changed_at"])
 
-    Each history row opens a spell that ends at the deal's next change (by
-    ``changed_at`` then ``history_id``), else at midnight of the close date,
-    else at the anchor.  Only stages 1-4 of deals that exist are kept, and
-    only after the successor is found, so a change into a closed stage still
-    ends the spell before it.  ``days_in_stage`` counts midnights crossed,
-    never below zero.  Late rows count; re-entries give several spells.
-    """
-    h = history.select("history_id", "opp_id", "to_stage_num", "changed_at").filter(
-        F.col("opp_id").isNotNull() & F.col("changed_at").isNotNull()
-    )
-    with_next = next_in_group(
-        h, ["opp_id"], ["changed_at", "history_id"], hour_index("changed_at"), ["changed_at"]
-    )
-    deals = staged_opps.select("opp_id", "close_date")
+
+def spells_of_changes(changes: DataFrame, cfg: FunnelConfig = DEFAULT) -> DataFrame:
+    """Spells from changes that carry ``next_changed_at`` and their deal's ``close_date``."""
     exited = F.coalesce(
         F.col("next_changed_at"), midnight("close_date"), F.lit(cfg.anchor_ts).cast("timestamp_ntz")
     )
     return (
-        with_next.filter(F.col("to_stage_num").isin(*SPELL_STAGES))
-        .join(deals, "opp_id", "inner")
+        changes.filter(F.col("to_stage_num").isin(*SPELL_STAGES))
         .select(
             "history_id",
             "opp_id",
@@ -124,6 +113,23 @@ def stage_spells(history: DataFrame, staged_opps: DataFrame, cfg: FunnelConfig =
     )
 
 
+def stage_spells(history: DataFrame, staged_opps: DataFrame, cfg: FunnelConfig = DEFAULT) -> DataFrame:
+    """Time in each open sales stage.
+
+    Each history row opens a spell that ends at the deal's next change (by
+    ``changed_at`` then ``history_id``), else at midnight of the close date,
+    else at the anchor.  Only stages 1-4 of deals that exist are kept, and
+    only after the successor is found, so a change into a closed stage still
+    ends the spell before it.  ``days_in_stage`` counts midnights crossed,
+    never below zero.  Late rows count; re-entries give several spells.
+    """
+    h = history.select("history_id", "opp_id", "to_stage_num", "changed_at").filter(
+        F.col("opp_id").isNotNull() & F.col("changed_at").isNotNull()
+    )
+    changes = with_next_change(h).filter(F.col("to_stage_num").isin(*SPELL_STAGES))
+    return spells_of_changes(changes.join(staged_opps.select("opp_id", "close_date"), "opp_id", "inner"), cfg)
+
+
 def opportunity_stage_fact(spells: DataFrame, opp_fact: DataFrame) -> DataFrame:
     """Spells of deals in the deal fact, with the deal's segment and type."""
     deals = opp_fact.select("opp_id", "segment", "opp_type")

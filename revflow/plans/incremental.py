@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revflow.config import DEFAULT, FunnelConfig
+from revflow.config import DEFAULT, SPELL_STAGES, FunnelConfig
 from revflow.functions.frames import keep_first
 from revflow.operators import cleaning as cl
 from revflow.operators import opportunities as op
@@ -89,45 +89,51 @@ def merged_touches(spark: SparkSession, out_dir: str) -> DataFrame:
 SPELL_COLUMNS = ("opp_id", "history_id", "stage_num", "stage_name", "stage_entered_at", "stage_exited_at", "days_in_stage")
 
 
+CHANGES = "history_id string, opp_id string, to_stage_num int, changed_at timestamp_ntz, close_date date, next_changed_at timestamp_ntz"
+
+
+def _changes(spark: SparkSession, out_dir: str, days: list[str], state: str) -> DataFrame:
+    if not days:
+        return spark.createDataFrame([], CHANGES)
+    base = f"{out_dir}/changes"
+    stored = spark.read.schema(f"{CHANGES}, state string").option("basePath", base).parquet(*_day_paths(base, days))
+    return stored.filter(F.col("state") == state).drop("state", "batch_day")
+
+
 def update_spell_batches(
     spark: SparkSession,
     history: DataFrame,
     raw_opps: DataFrame,
     out_dir: str,
-    cfg: FunnelConfig = DEFAULT,
     stop_after: int | None = None,
 ) -> None:
-    """Apply stage history one change day at a time, recomputing the spells of
-    only the deals that received rows in that batch.
+    """Apply stage history one change day at a time.
 
-    A deal's spells depend on all its history so far and its close date, so
-    each batch rebuilds the touched deals from their landed history up to the
-    batch day; other deals keep their spells from earlier batches.
+    A batch needs its own day's rows and the changes still in force before it,
+    one per open deal.  Changes that a later one has ended are written once and
+    never read again until the spells are asked for, so the cost of a batch does
+    not grow with the days before it.
     """
-    landed, log, position = f"{out_dir}/landed", f"{out_dir}/spells", f"{out_dir}/_position"
-    staged_path = f"{out_dir}/staged_opps"
+    landed, position = f"{out_dir}/landed", f"{out_dir}/_position"
     if not progress.exists(spark, landed + "/_SUCCESS"):
-        _land_by_day(history, F.to_date("changed_at"), landed)
-    if not progress.exists(spark, staged_path + "/_SUCCESS"):
-        cl.flag_opportunities(cl.dedupe_opportunities(raw_opps)).select("opp_id", "close_date").write.mode(
-            "overwrite"
-        ).parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    days = _batch_days(spark, landed)
-    all_rows = spark.read.parquet(landed)  # listed once; batches prune partitions
-    for n, day in enumerate(_pending(spark, days, position)):
+        deals = cl.flag_opportunities(cl.dedupe_opportunities(raw_opps)).select("opp_id", "close_date")
+        dated = history.filter("changed_at is not null").select("history_id", "opp_id", "to_stage_num", "changed_at")
+        _land_by_day(dated.join(deals, "opp_id"), F.to_date("changed_at"), landed)
+    for n, day in enumerate(_pending(spark, _batch_days(spark, landed), position)):
         if stop_after is not None and n >= stop_after:
             return
-        when = F.lit(day).cast("date")
-        touched = all_rows.filter(F.col("batch_day") == when).select("opp_id").distinct()
-        so_far = all_rows.filter(F.col("batch_day") <= when).join(touched, "opp_id", "left_semi")
-        spells = op.stage_spells(so_far, staged, cfg).select(*SPELL_COLUMNS)
-        spells.write.mode("overwrite").parquet(f"{log}/batch_day={day}")
+        last = progress.committed(spark, position)
+        in_force = _changes(spark, out_dir, [last] if last else [], "in_force").drop("next_changed_at")
+        new = _read_days(spark, landed, [day]).select(*in_force.columns)
+        changes = op.with_next_change(in_force.unionByName(new)).filter(F.col("to_stage_num").isin(*SPELL_STAGES))
+        state = F.when(F.col("next_changed_at").isNull(), "in_force").otherwise("ended")
+        changes.withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(f"{out_dir}/changes/batch_day={day}")
         progress.commit(spark, position, day)
 
 
-def current_spells(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each deal's spells from the latest batch that recomputed it."""
-    log = _read_days(spark, f"{out_dir}/spells", _batch_days(spark, f"{out_dir}/spells"))
-    latest = log.groupBy("opp_id").agg(F.max("batch_day").alias("batch_day"))
-    return log.join(latest, ["opp_id", "batch_day"], "inner").select(*SPELL_COLUMNS)
+def current_spells(spark: SparkSession, out_dir: str, cfg: FunnelConfig = DEFAULT) -> DataFrame:
+    """The spells of every deal as of the day committed last."""
+    last = progress.committed(spark, f"{out_dir}/_position")
+    days = [d for d in _batch_days(spark, f"{out_dir}/changes") if last is not None and d <= last]
+    changes = _changes(spark, out_dir, days, "ended").unionByName(_changes(spark, out_dir, days[-1:], "in_force"))
+    return op.spells_of_changes(changes, cfg).select(*SPELL_COLUMNS)

@@ -1,11 +1,15 @@
 """Batch-by-batch jobs: stopping and resuming gives the full-rebuild result."""
 
 import datetime as dt
+import pathlib
+
+from pyspark.sql import functions as F
 
 from helpers import frame, opp, ts, d
 from revflow.operators import cleaning as cl
 from revflow.operators import opportunities as op
 from revflow.plans import incremental as inc
+from revflow.sources import progress
 
 
 def _events():
@@ -50,8 +54,28 @@ def test_incremental_spells_equal_full_rebuild(spark, scratch):
         opp("OPP-1", close_date=d("2026-02-20"), is_closed=True), opp("OPP-2", opp_name="b"), opp("OPP-3", opp_name="c"),
     ])
     out = f"{scratch}/spells"
+    staged = cl.flag_opportunities(cl.dedupe_opportunities(opps))
+
+    def rebuilt(rows):
+        return sorted(tuple(r) for r in op.stage_spells(rows, staged).select(*inc.SPELL_COLUMNS).collect())
+
     inc.update_spell_batches(spark, history, opps, out, stop_after=3)
+    partly = sorted(tuple(r) for r in inc.current_spells(spark, out).collect())
+    reached = progress.committed(spark, f"{out}/_position")
+    assert partly == rebuilt(history.filter(F.to_date("changed_at") <= F.lit(reached).cast("date")))
     inc.update_spell_batches(spark, history, opps, out)
     got = sorted(tuple(r) for r in inc.current_spells(spark, out).collect())
-    full = op.stage_spells(history, cl.flag_opportunities(cl.dedupe_opportunities(opps))).select(*inc.SPELL_COLUMNS)
-    assert got == sorted(tuple(r) for r in full.collect())
+    assert got == rebuilt(history)
+
+
+def test_a_spell_batch_reads_no_earlier_day(spark, scratch):
+    rows = [{"history_id": f"H{n}", "opp_id": "OPP-1", "to_stage_num": stage, "changed_at": dt.datetime(2026, 1, 1 + n, 9)}
+            for n, stage in enumerate((1, 2, 5, 3))]
+    history, opps = frame(spark, "opp_stage_history", rows), frame(spark, "crm_opportunities", [opp("OPP-1")])
+    out = f"{scratch}/spells"
+    inc.update_spell_batches(spark, history, opps, out, stop_after=3)
+    for folder in ("landed/batch_day=2026-01-01", "landed/batch_day=2026-01-02", "changes/batch_day=2026-01-02"):
+        for file in pathlib.Path(out, folder).rglob("*.parquet"):
+            file.write_bytes(b"unreadable on purpose")
+    inc.update_spell_batches(spark, history, opps, out)
+    assert progress.committed(spark, f"{out}/_position") == "2026-01-04"
