@@ -29,7 +29,8 @@ DISCOUNT = 0.75
 TEXTS_PER_LANGUAGE = 500
 UNKNOWN = "und"
 # A text is rejected from this many calibrated deviations above its language's usual cross-entropy.
-REJECT_AT = 12.0
+# Of texts in a language that the models lack, 95 in 100 lie beyond 30; of texts in a known one, 99 in 100 lie below 13.
+REJECT_AT = 25.0
 
 _not_letters = re.compile(r"[\W\d_]+")
 _mix = np.uint64(0x9E3779B97F4A7C15)
