@@ -111,23 +111,23 @@ def approx_campaign_reach(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     rows = events.filter(F.col("event_at_utc").isNotNull()).select(
         "campaign", month_start("event_at_utc").alias("month_start"), "hs_contact_id", "event_id"
     )
-    sketch = rows.groupBy("campaign", "month_start").agg(
-        F.approx_count_distinct("hs_contact_id", rsd).alias("_estimate"),
-        F.count_distinct("event_id").alias("touches_exact"),
-    )
-    small = sketch.filter(F.col("_estimate") < EXACT_REACH_BELOW).select("campaign", "month_start")
     keys = ["campaign", "month_start"]
+    # Apart from the sketches: Spark would otherwise keep a sketch for every single event id.
+    touches = rows.groupBy(*keys).agg(F.count_distinct("event_id").alias("touches_exact"))
+    sketch = rows.groupBy(*keys).agg(F.approx_count_distinct("hs_contact_id", rsd).alias("_estimate"))
+    small = sketch.filter(F.col("_estimate") < EXACT_REACH_BELOW).select(*keys)
     exact_small = (
-        rows.join(small, [rows[k].eqNullSafe(small[k]) for k in keys], "left_semi")
-        .groupBy("campaign", "month_start")
+        rows.join(F.broadcast(small), [rows[k].eqNullSafe(small[k]) for k in keys], "left_semi")
+        .groupBy(*keys)
         .agg(F.count_distinct("hs_contact_id").alias("_exact"))
     )
-    joined = sketch.join(
-        exact_small.withColumnsRenamed({"campaign": "_c", "month_start": "_m"}),
-        sketch["campaign"].eqNullSafe(F.col("_c")) & (sketch["month_start"] == F.col("_m")),
-        "left",
-    )
-    return joined.select(
+
+    def with_group(df: DataFrame, other: DataFrame) -> DataFrame:
+        other = other.withColumnsRenamed({"campaign": "_c", "month_start": "_m"})
+        same = F.col("campaign").eqNullSafe(F.col("_c")) & (F.col("month_start") == F.col("_m"))
+        return df.join(other, same, "left").drop("_c", "_m")
+
+    return with_group(with_group(touches, sketch), exact_small).select(
         "campaign", "month_start",
         F.coalesce(F.col("_exact"), F.col("_estimate")).cast("long").alias("reach_estimate"),
         F.col("touches_exact").cast("long").alias("touches_exact"),

@@ -2,6 +2,8 @@
 
 import pytest
 
+from helpers import frame
+from revflow.operators.insights import approx_campaign_reach
 from revflow.plans import jobs
 
 MAIN = ["lead_fact", "opportunity_fact", "metric_values", "attribution_fact", "cohort_progression",
@@ -25,3 +27,9 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert "marketing_events" not in plan
     assert "opp_name" in plan  # the dedupe key is read
     assert "source_sf_lead_id" not in plan.split("ReadSchema")[-1]
+
+
+def test_reach_keeps_no_sketch_per_event(spark):
+    plan = _plan(approx_campaign_reach(frame(spark, "marketing_events", [])))
+    sketched = [line for line in plan.splitlines() if "approx_count_distinct" in line]
+    assert sketched and not any("event_id" in line for line in sketched)
