@@ -1,7 +1,7 @@
 """First MQL crossing per contact, from a stream of lead-score changes.
 
 Per contact the stream's state keeps the earliest change time at or above the
-threshold.  A contact is emitted once, as a ``crossing``, when its first such
+threshold and when it arrived.  A contact is emitted once, as a ``crossing``, when its first such
 change arrives.  If an earlier one arrives later, the new time is written as a
 ``correction``, apart from the crossings.  Each micro-batch writes under its
 batch id, making replays after a restart idempotent.
@@ -9,12 +9,8 @@ batch id, making replays after a restart idempotent.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from revflow.sources import progress
 from revflow.streaming.sources import stream_table
@@ -22,22 +18,18 @@ from revflow.streaming.sources import stream_table
 EMITTED = "hs_contact_id string, mql_at timestamp_ntz, kind string"
 
 
-def _earliest(key: tuple, changes: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    at = min(c["changed_at"].min() for c in changes)
-    micros = at.value // 1000
-    if state.exists and state.get[0] <= micros:
-        return
-    kind = "correction" if state.exists else "crossing"
-    state.update((micros,))
-    yield pd.DataFrame({"hs_contact_id": [key[0]], "mql_at": [at], "kind": [kind]})
-
-
 def crossing_updates(scores: DataFrame, threshold: int) -> DataFrame:
-    """New crossings, and earlier times found for known ones."""
+    """New crossings, and earlier times found for known ones.
+
+    Within a micro-batch the current time is constant, so it tells what this one brought.
+    """
     reached = scores.filter((F.col("new_score") >= threshold) & F.col("changed_at").isNotNull())
-    return reached.select("hs_contact_id", "changed_at").groupBy("hs_contact_id").applyInPandasWithState(
-        _earliest, EMITTED, "micros long", "update", GroupStateTimeout.NoTimeout
+    known = reached.select("hs_contact_id", "changed_at", F.current_timestamp().alias("arrived")).groupBy("hs_contact_id").agg(
+        F.min(F.struct("changed_at", "arrived")).alias("first"), F.min("arrived").alias("since"), F.max("arrived").alias("until")
     )
+    now = F.current_timestamp()
+    kind = F.when((F.col("since") == now) & (F.col("until") == now), "crossing").otherwise("correction")
+    return known.filter(F.col("first.arrived") == now).select("hs_contact_id", F.col("first.changed_at").alias("mql_at"), kind.alias("kind"))
 
 
 def run_mql_crossing(

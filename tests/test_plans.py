@@ -5,6 +5,8 @@ import pytest
 from helpers import frame
 from revflow.operators.insights import approx_campaign_reach
 from revflow.plans import jobs
+from revflow.streaming.mql_crossing import crossing_updates
+from revflow.streaming.sources import stream_table
 
 MAIN = ["lead_fact", "opportunity_fact", "metric_values", "attribution_fact", "cohort_progression",
         "contact_touch_timeline", "stage_spells", "quality_gate", "defect_ledger", "metric_reconciliation"]
@@ -33,3 +35,9 @@ def test_reach_keeps_no_sketch_per_event(spark):
     plan = _plan(approx_campaign_reach(frame(spark, "marketing_events", [])))
     sketched = [line for line in plan.splitlines() if "approx_count_distinct" in line]
     assert sketched and not any("event_id" in line for line in sketched)
+
+
+def test_crossings_are_found_without_python(spark, scratch):
+    frame(spark, "lead_score_history", []).write.parquet(f"{scratch}/scores")
+    updates = crossing_updates(stream_table(spark, f"{scratch}/scores", "lead_score_history"), 50)
+    assert "Pandas" not in updates._jdf.queryExecution().analyzed().toString()
