@@ -50,22 +50,16 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
     The range is in the column's own order, written as text.
     """
 
-    def profile(name: str, table: DataFrame) -> DataFrame:
-        measured, rows = [F.count(F.lit(1)).alias("n")], []
-        for i, field in enumerate(table.schema.fields):
-            c = F.col(f"`{field.name}`")
-            text = isinstance(field.dataType, T.StringType)
-            measured += [
-                F.count(c).alias(f"known{i}"), F.count_distinct(c).alias(f"different{i}"),
-                F.min(c).alias(f"low{i}"), F.max(c).alias(f"high{i}"),
-                (F.coalesce(F.sum(F.length(c)), F.lit(0)) if text else F.lit(None)).cast("long").alias(f"length{i}"),
-            ]
-            rows.append(F.struct(
-                F.lit(field.name).alias("column_name"), F.col("n").alias("row_count"),
-                (F.col("n") - F.col(f"known{i}")).alias("null_count"), F.col(f"different{i}").alias("distinct_count"),
-                F.col(f"low{i}").cast("string").alias("min_value"), F.col(f"high{i}").cast("string").alias("max_value"),
-                F.col(f"length{i}").alias("characters"),
-            ))
-        return table.agg(*measured).select(F.lit(name).alias("source_name"), F.inline(F.array(*rows)))
+    def profile(name: str, table: DataFrame, field: T.StructField) -> DataFrame:
+        # Every other figure follows from the rows per value, so a column is read and grouped once.
+        values = table.groupBy(F.col(f"`{field.name}`").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        rows = lambda counted: F.coalesce(F.sum(counted), F.lit(0)).cast("long")
+        text = isinstance(field.dataType, T.StringType)
+        return values.agg(
+            F.lit(name).alias("source_name"), F.lit(field.name).alias("column_name"), rows("n").alias("row_count"),
+            rows(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"), F.count("value").alias("distinct_count"),
+            F.min("value").cast("string").alias("min_value"), F.max("value").cast("string").alias("max_value"),
+            (rows(F.length("value") * F.col("n")) if text else F.lit(None).cast("long")).alias("characters"),
+        )
 
-    return reduce(DataFrame.unionByName, [profile(name, table) for name, table in tables.items()])
+    return reduce(DataFrame.unionByName, [profile(name, table, field) for name, table in tables.items() for field in table.schema.fields])

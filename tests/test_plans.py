@@ -5,6 +5,7 @@ import pytest
 from helpers import frame
 from revflow.operators.insights import approx_campaign_reach
 from revflow.plans import jobs
+from revflow.sources.csv_extracts import profile_columns
 from revflow.streaming.mql_crossing import crossing_updates
 from revflow.streaming.sources import stream_table
 
@@ -41,3 +42,7 @@ def test_crossings_are_found_without_python(spark, scratch):
     frame(spark, "lead_score_history", []).write.parquet(f"{scratch}/scores")
     updates = crossing_updates(stream_table(spark, f"{scratch}/scores", "lead_score_history"), 50)
     assert "Pandas" not in updates._jdf.queryExecution().analyzed().toString()
+
+
+def test_profile_does_not_multiply_rows_by_columns(spark):
+    assert "Expand" not in _plan(profile_columns({"scores": frame(spark, "lead_score_history", [])}))
