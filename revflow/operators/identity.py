@@ -20,23 +20,31 @@ from revflow.session import written_copy
 
 
 def contact_links(contacts: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Edges (hs_contact_id, link_key) for emails and CRM lead ids."""
+    """Edges (hs_contact_id, link_key) for emails and CRM lead ids; they may repeat."""
     by_email = contacts.filter(F.col("email").isNotNull()).select(
         "hs_contact_id", F.concat(F.lit("email:"), F.lower("email")).alias("link_key")
     )
     by_lead = crosswalk.filter(F.col("sf_lead_id").isNotNull()).select(
         "hs_contact_id", F.concat(F.lit("lead:"), F.col("sf_lead_id")).alias("link_key")
     )
-    return by_email.unionByName(by_lead).distinct()
+    return by_email.unionByName(by_lead)
 
 
 def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node (``hs_contact_id``) with the smallest id in its component.
 
-    ``edges`` are (hs_contact_id, link_key) pairs of a bipartite graph.
+    ``edges`` are (hs_contact_id, link_key) pairs of a bipartite graph.  Most keys
+    belong to one node and link nothing, so only the others go through the rounds.
     """
-    edges = written_copy(edges, "links")
-    labels = written_copy(nodes.select("hs_contact_id", F.col("hs_contact_id").alias("label")).distinct(), "labels")
+    shared = edges.groupBy("link_key").agg(F.min("hs_contact_id").alias("low"), F.max("hs_contact_id").alias("high")).filter("low != high")
+    edges = written_copy(edges.join(shared.select("link_key"), "link_key", "left_semi").distinct(), "links")
+    nodes = nodes.select("hs_contact_id").distinct()
+    linked = _linked_labels(nodes.join(edges, "hs_contact_id", "left_semi"), edges)
+    return nodes.join(linked, "hs_contact_id", "left").select("hs_contact_id", F.coalesce("label", "hs_contact_id").alias("label"))
+
+
+def _linked_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    labels = written_copy(nodes.select("hs_contact_id", F.col("hs_contact_id").alias("label")), "labels")
     while True:  # labels only fall, so this ends
         key_label = edges.join(labels, "hs_contact_id").groupBy("link_key").agg(F.min("label").alias("key_label"))
         via_keys = edges.join(key_label, "link_key").groupBy("hs_contact_id").agg(F.min("key_label").alias("cand"))

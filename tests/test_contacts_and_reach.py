@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from helpers import d, frame, ts
 
+from revflow.operators import identity
 from revflow.operators.cleaning import clean_crosswalk
 from revflow.operators.matching import near_names
 from revflow.operators.reach import daily_reach, reach_between, rolling_reach
@@ -38,6 +39,16 @@ def test_duplicates_become_one_person_with_all_history(spark, scratch):
     assert spark.read.parquet(f"{scratch}/merged/touches").select("person_id").distinct().collect()[0][0] == "H1"
 
 
+def test_only_shared_keys_are_followed(spark, monkeypatch):
+    written = {}
+    monkeypatch.setattr(identity, "written_copy", lambda df, label: written.setdefault(label, []).append(df.count()) or df)
+    contacts = frame(spark, "mkt_contacts", [{"hs_contact_id": f"H{i}", "email": f"{i % 9}@x.example"} for i in range(10)])
+    crosswalk = frame(spark, "id_crosswalk", [{"hs_contact_id": h, "sf_lead_id": "L1"} for h in ("H9", "H5", "H5", "H0-gone")])
+    found = {r["hs_contact_id"]: (r["cluster_id"], r["cluster_size"]) for r in identity.identity_clusters(contacts, crosswalk).collect()}
+    assert found == {f"H{i}": ("H0", 3) if i in (0, 5, 9) else (f"H{i}", 1) for i in range(10)}
+    assert written["links"] == [5] and max(written["labels"]) == 3
+
+
 def test_any_range_of_days_comes_from_the_daily_sketches(spark):
     rng = random.Random(2)
     rows = [{"event_id": f"E{k}", "hs_contact_id": f"H{rng.randint(1, 40)}", "campaign": rng.choice([" A", "a", None]),
