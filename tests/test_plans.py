@@ -4,6 +4,7 @@ import pytest
 
 from helpers import frame
 from revflow.operators.insights import approx_campaign_reach
+from revflow.operators.opportunities import with_next_change
 from revflow.plans import jobs
 from revflow.sources.csv_extracts import profile_columns
 from revflow.streaming.mql_crossing import crossing_updates
@@ -46,3 +47,8 @@ def test_crossings_are_found_without_python(spark, scratch):
 
 def test_profile_does_not_multiply_rows_by_columns(spark):
     assert "Expand" not in _plan(profile_columns({"scores": frame(spark, "lead_score_history", [])}))
+
+
+def test_next_rows_are_found_without_a_broadcast(spark):
+    plan = _plan(with_next_change(frame(spark, "opp_stage_history", [])))
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
