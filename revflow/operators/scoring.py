@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from revflow.functions.dates import midnight
 from revflow.functions.frames import bucket_counts
+from revflow.session import written_copy
 
 CATEGORICAL = ("segment", "opp_type", "lead_source", "currency")
 NUMERIC = ("log_amount", "is_partner", "contact_score", "has_contact_score", "log_prior_touches")
@@ -97,7 +98,8 @@ def score_deals(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def win_probability_model(opp_fact: DataFrame, score_changes: DataFrame, events: DataFrame) -> DataFrame:
     """Score every open deal with the probability of being won."""
-    feats = deal_features(opp_fact, score_changes, events).cache()
+    # Written rather than cached: tasks over a cached table report on its whole plan in every step of the fit.
+    feats = written_copy(deal_features(opp_fact, score_changes, events), "deal-features")
     model = fit_win_model(feats)
     open_deals = feats.filter(~F.col("is_closed"))
     return score_deals(model, open_deals).select(

@@ -32,3 +32,14 @@ def test_planted_signal_is_found_on_unseen_deals(spark):
     scored = scoring.score_deals(scoring.fit_win_model(seen), unseen)
     assert unseen.count() > 100
     assert BinaryClassificationEvaluator(rawPredictionCol="win_probability").evaluate(scored) > 0.85
+
+
+def test_features_are_written_and_not_cached(spark):
+    raw = RawTables.from_frames(spark, {
+        "crm_opportunities": frame(spark, "crm_opportunities", [
+            opp(f"OPP-{i}", opp_name=f"Deal {i}", is_won=i % 2 == 0, is_closed=i < 8) for i in range(10)
+        ]),
+    })
+    scored = scoring.win_probability_model(Warehouse(raw, DEFAULT).opp_fact, raw.lead_score_history, raw.marketing_events)
+    assert "InMemoryTableScan" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert scored.count() == 2
