@@ -1,6 +1,8 @@
 """Every published model can be read by its name alone."""
 
+from revflow.operators import opportunities
 from revflow.plans import jobs
+from revflow.sources import sinks
 from revflow.testing.compare import diff_rows
 
 
@@ -14,3 +16,11 @@ def test_models_read_by_name_equal_their_jobs(spark, data_dir):
         assert len(rows) == listed[name].row_count
         only_named, only_job = diff_rows(rows, [tuple(r) for r in getattr(jobs, name)(spark, root).collect()])
         assert not only_named and not only_job
+
+
+def test_published_models_share_one_deal_fact(spark, data_dir, monkeypatch):
+    built, build = [], opportunities.opportunity_fact
+    monkeypatch.setattr(opportunities, "opportunity_fact", lambda deals: built.append(deals) or build(deals))
+    monkeypatch.setattr(sinks, "publish_models", lambda spark, base, views, tables: tables)
+    assert len(jobs.publish_named_models(spark, f"{data_dir}/sf0.001")) == 16
+    assert len(built) == 1
