@@ -158,8 +158,8 @@ def _padded(grams: np.ndarray, order: int) -> list[str]:
     return [str(g).ljust(order) for g in grams]
 
 
-def steps(texts: list[str], characters: int = 1_000_000) -> Iterator[list[int]]:
-    """Places of the texts that have letters, about a million characters at a time."""
+def steps(texts: list[str], characters: int = 250_000) -> Iterator[list[int]]:
+    """Places of the texts that have letters, about 250,000 characters at a time."""
     step, size = [], 0
     for i, text in enumerate(texts):
         if text:
