@@ -40,8 +40,14 @@ def test_duplicates_become_one_person_with_all_history(spark, scratch):
 
 
 def test_only_shared_keys_are_followed(spark, monkeypatch):
-    written = {}
-    monkeypatch.setattr(identity, "written_copy", lambda df, label: written.setdefault(label, []).append(df.count()) or df)
+    written, write = {}, identity.written_copy
+
+    def counted(df, label):
+        copy = write(df, label)
+        written.setdefault(label, []).append(copy.count())
+        return copy
+
+    monkeypatch.setattr(identity, "written_copy", counted)
     contacts = frame(spark, "mkt_contacts", [{"hs_contact_id": f"H{i}", "email": f"{i % 9}@x.example"} for i in range(10)])
     crosswalk = frame(spark, "id_crosswalk", [{"hs_contact_id": h, "sf_lead_id": "L1"} for h in ("H9", "H5", "H5", "H0-gone")])
     found = {r["hs_contact_id"]: (r["cluster_id"], r["cluster_size"]) for r in identity.identity_clusters(contacts, crosswalk).collect()}
