@@ -159,7 +159,7 @@ def _padded(grams: np.ndarray, order: int) -> list[str]:
 
 
 def steps(texts: list[str], characters: int = 250_000) -> Iterator[list[int]]:
-    """Places of the texts that have letters, about 250,000 characters at a time."""
+    """Places of the texts that are not empty, about 250,000 characters at a time."""
     step, size = [], 0
     for i, text in enumerate(texts):
         if text:
@@ -236,9 +236,13 @@ def identify_languages(docs: DataFrame, models: LanguageModels | None, text_col:
 
     def name(texts: pd.Series) -> pd.DataFrame:
         models, out = held.value, pd.DataFrame({"lang_pred": UNKNOWN, "lang_score": 0.0, "lang_rejected": True}, index=range(len(texts)))
-        clean = [letters(t) for t in texts]
-        for step in steps(clean) if models else []:
-            entropy, chars = models.cross_entropy([clean[i] for i in step])
+        said = texts.tolist()
+        for some in steps(said) if models else []:
+            clean = {i: found for i in some if (found := letters(said[i]))}
+            if not clean:
+                continue
+            step = list(clean)
+            entropy, chars = models.cross_entropy(list(clean.values()))
             best = entropy.argmin(axis=1)
             odds = np.exp((entropy.min(axis=1)[:, None] - entropy) * np.minimum(chars, 100)[:, None])
             out.loc[step, "lang_pred"] = np.array(models.languages, object)[best]
@@ -246,7 +250,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels | None, text_col:
             out.loc[step, "lang_rejected"] = models.deviation(entropy, chars, best) > REJECT_AT
         return out
 
-    scored = F.pandas_udf(name, "lang_pred string, lang_score double, lang_rejected boolean")
+    # Declared nondeterministic, as a filter on its result would otherwise score every text a second time.
+    scored = F.pandas_udf(name, "lang_pred string, lang_score double, lang_rejected boolean").asNondeterministic()
     return kept.withColumn("_named", scored(F.col(text_col))).select(*kept.columns, *[f"_named.{c}" for c in added])
 
 

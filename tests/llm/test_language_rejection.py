@@ -26,3 +26,9 @@ def test_texts_in_a_language_never_seen_go(documents, unknown):
     models = learn_languages(documents.filter(F.col("lang") != unknown))
     assert unknown not in models.languages
     assert _rejected(identify_languages(documents.filter(F.col("lang") == unknown), models)) > 0.9
+
+
+def test_a_filter_on_the_language_scores_texts_once(documents):
+    named = identify_languages(documents, learn_languages(documents)).filter("not lang_rejected")
+    plan = named._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
