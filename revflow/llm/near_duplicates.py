@@ -10,8 +10,10 @@ to the band of offsets that a near copy can have, decides.
 Copies that differ at most in case and punctuation are folded first.  In each
 group of candidates the one that shares most sketches with others is compared
 with the rest, and only texts that are not yet connected go on to be compared
-with others.  A family of thousands of copies costs about one comparison each,
-and no two texts stay apart without having been compared.
+with others.  A family of thousands of copies costs about one comparison each.
+Of two texts that share no rare shingle, each lacks all rare shingles of the
+other; where that alone rules out a link, they need no alignment.  No other two
+candidates stay apart without having been compared.
 """
 
 from __future__ import annotations
@@ -38,9 +40,13 @@ ORDERS = 48
 KEPT = 8
 # Texts of fewer shingles get these sketches too, as a single edit changes much of them.
 SHORT, SHORT_ORDERS, SHORT_KEPT = 64, 12, 2
+# A shingle is rare if at most this many of the texts still to be decided have it.
+RARE = 16
 # Characters of texts whose shingles a task remembers while it compares pairs.
 REMEMBERED = 20_000_000
 
+TRAITS = "struct<size: long, plain: long, rare: array<long>>"
+
 _word = re.compile(r"[^\W_]+")
 _mix = np.uint64(0x9E3779B97F4A7C15)
 _seeds = np.random.default_rng(5).integers(1, 1 << 63, ORDERS, dtype=np.uint64)
@@ -190,6 +196,57 @@ def _compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}, similarity double, loose double")
 
 
+def _rare_shingles(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id`` and ``traits`` of the texts in ``ids``: what :func:`_may_link` needs.
+
+    ``size`` counts a text's shingles, ``plain`` those that are not rare.
+    ``rare`` holds its first rare shingles by hash, one more than a text can
+    lack of a match: if two matching texts share any rare shingle, the first
+    one that they share is in both lists.
+    """
+    kind = docs.schema["id"].dataType.simpleString()
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = Shingles()
+        for batch in batches:
+            for k, text in enumerate(batch["text"]):
+                found = pa.array([shingles(text.as_py()).view(np.int64)], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([batch["id"].slice(k, 1), found], ["id", "shingles"])
+
+    texts = docs.filter("id is not null").join(bounded_broadcast(written_copy(ids, "undecided-ids")), "id", "left_semi")
+    texts = written_copy(texts.select("id", "text").mapInArrow(shingle, f"id {kind}, shingles array<long>"), "undecided-shingles")
+    each = texts.select("id", F.explode("shingles").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > RARE).select("shingle")
+    rare = each.join(common, "shingle", "left_anti").groupBy("id").agg(F.array_sort(F.collect_list("shingle")).alias("rare"))
+    # An id with several texts gets no traits, so it is always compared.
+    sizes = texts.groupBy("id").agg(F.count(F.lit(1)).alias("rows"), F.sum(F.size("shingles")).alias("size")).filter("rows = 1")
+    sizes = sizes.join(rare, "id", "left").withColumn("rare", F.coalesce("rare", F.array().cast("array<long>")))
+    lacking = F.floor((1 - SIMILARITY) * F.col("size") + 1e-6).cast("int")
+    traits = F.struct("size", (F.col("size") - F.size("rare")).alias("plain"), F.slice("rare", F.lit(1), lacking + 1).alias("rare"))
+    return sizes.select("id", traits.cast(TRAITS).alias("traits"))
+
+
+def _may_link(a: str, b: str) -> F.Column:
+    """False if the traits ``a`` and ``b`` rule out a link; true if either is unknown."""
+    total, shared = F.col(f"{a}.size") + F.col(f"{b}.size"), F.least(f"{a}.plain", f"{b}.plain")
+    enough = shared * (1 + SIMILARITY) >= total * SIMILARITY - 1e-6
+    near_size = F.least(f"{a}.size", f"{b}.size") >= F.greatest(f"{a}.size", f"{b}.size") * SIMILARITY - 1e-6
+    known = F.col(a).isNotNull() & F.col(b).isNotNull()
+    return ~known | (near_size & (enough | F.arrays_overlap(f"{a}.rare", f"{b}.rare")))
+
+
+def _linked(components: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``components`` joined by new ``links``, which are followed between whole components only."""
+    if components is None:
+        return connected_components(links)
+    for end in ("a", "b"):
+        named = components.select(F.col("id").alias(end), F.col("component").alias("whole"))
+        links = links.join(named, end, "left").withColumn(end, F.coalesce("whole", end)).drop("whole")
+    joined = connected_components(links.select("a", "b").distinct()).withColumnsRenamed({"component": "whole", "id": "component"})
+    every = components.unionByName(joined.select(F.col("component").alias("id"), "component")).distinct()
+    return written_copy(every.join(joined, "component", "left").select("id", F.coalesce("whole", "component").alias("component")), "components")
+
+
 def _components(groups: DataFrame, docs: DataFrame) -> DataFrame | None:
     """``id`` and ``component`` of linked candidates; None if there are no candidates.
 
@@ -197,22 +254,23 @@ def _components(groups: DataFrame, docs: DataFrame) -> DataFrame | None:
     supported members of each group, its hubs, are compared with all others that
     are not yet connected to them, and then leave it.  Groups whose members are
     all connected are done.  Every round has eight times the hubs of the one before,
-    so a group of n members takes at most about log8(n) rounds.
+    so a group of n members takes at most about log8(n) rounds.  From the second
+    round on, pairs whose rare shingles rule out a link are left out.
     """
     known, components, hubs = None, None, 1
-    groups = groups.withColumn("component", F.col("id"))
+    groups = groups.withColumn("component", F.col("id")).withColumn("traits", F.lit(None).cast(TRAITS))
     while True:
         best = Window.partitionBy("key").orderBy(F.desc("support"), "id")
         hub = groups.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= hubs)
-        hub = written_copy(hub.select("key", F.col("id").alias("hub"), F.col("component").alias("near")), "hubs")
-        tried = groups.join(hub, "key").filter("component != near")
+        hub = written_copy(hub.select("key", F.col("id").alias("hub"), F.col("component").alias("near"), F.col("traits").alias("hub_traits")), "hubs")
+        tried = groups.join(hub, "key").filter(F.col("component") != F.col("near")).filter(_may_link("traits", "hub_traits"))
         tried = tried.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
         tried = written_copy(tried if known is None else tried.join(known, ["a", "b"], "left_anti"), "tried")
         if not tried.isEmpty():
-            new = _compared(tried, docs)
-            known = written_copy(new if known is None else known.unionByName(new), "compared")
-            components = connected_components(known.filter(F.col("similarity") >= SIMILARITY))
-        rest = groups.join(hub.select("key", F.col("hub").alias("id")), ["key", "id"], "left_anti").select("key", "id", "support")
+            new = written_copy(_compared(tried, docs), "compared")
+            known = new if known is None else known.unionByName(new)
+            components = _linked(components, new.filter(F.col("similarity") >= SIMILARITY))
+        rest = groups.join(hub.select("key", F.col("hub").alias("id")), ["key", "id"], "left_anti").drop("component")
         if components is not None:
             rest = rest.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
         else:
@@ -222,6 +280,9 @@ def _components(groups: DataFrame, docs: DataFrame) -> DataFrame | None:
         groups = written_copy(rest.join(apart.select("key"), "key", "left_semi"), "undecided")
         if groups.isEmpty():
             return components
+        if hubs == 1:
+            traits = _rare_shingles(groups.select("id").distinct(), docs)
+            groups = written_copy(groups.drop("traits").join(traits, "id", "left"), "undecided")
         hubs *= 8
 
 
