@@ -1,39 +1,56 @@
 """Full warehouse refresh and dashboard refresh.
 
 The full refresh writes every staging table, fact and mart of one run into a
-fresh run folder, in dependency order; each written model replaces its lazy
-definition in the ``Warehouse``, so later models start from the written
-table (short lineage, and an executor lost late in the run costs only the
-current model).  The quality gate then runs over the written marts as one
-job.  Only when every check passes is the run's folder committed as the
-current one; otherwise the previously published marts stay
-untouched.  A restarted run simply rebuilds into a new folder, so the
+fresh run folder, in dependency order; models that do not depend on one another
+are written at the same time.  Each written model replaces its lazy definition in
+the ``Warehouse``, so later models start from the written table (short lineage,
+and an executor lost late in the run costs only the current models).  The quality
+gate then runs over the written marts.  Only when every check passes is
+the run's folder committed as the current one; otherwise the previously published
+marts stay untouched.  A restarted run simply rebuilds into a new folder, so the
 published result never depends on where an earlier run stopped.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revflow.config import ALL, DEFAULT, FunnelConfig
+from revflow.operators import checks as ck
 from revflow.operators import reports as rp
 from revflow.plans.warehouse import Warehouse
 from revflow.sources import progress
 from revflow.sources.raw import RawTables
 from revflow.sources.sinks import COMMITS
 
-STAGING_MODELS = (
-    "accounts", "users", "staged_opps", "contacts", "deduped_contacts", "crosswalk", "history", "activities",
-    "touch_events", "score_changes", "lifecycle_entries",
+T, R = TypeVar("T"), TypeVar("R")
+
+# Every model of a run, in steps.  A model builds only on those of earlier steps
+# (and on the raw extracts), so the models of one step are written at the same time.
+STAGING_STEPS = (
+    ("deduped_contacts", "staged_opps", "touch_events", "accounts", "users", "crosswalk", "history", "activities",
+     "score_changes", "lifecycle_entries"),
+    ("contacts",),
+)
+FACT_STEPS = (
+    ("spells", "enriched_opps"),
+    ("opp_fact",),
+    ("lead_fact_wide", "stage_fact"),
+    ("lead_fact", "mql_fact"),
 )
-FACT_MODELS = ("enriched_opps", "opp_fact", "spells", "stage_fact", "lead_fact_wide", "lead_fact", "mql_fact")
-MART_MODELS = (
-    "funnel", "velocity", "cohorts", "touches", "attribution", "attribution_rollup", "metric_values",
-    "reconciliation", "freshness",
+MART_STEPS = (
+    ("touches_before_deals", "funnel", "velocity", "cohorts", "freshness"),
+    ("touches", "metric_values"),
+    ("attribution", "reconciliation"),
+    ("attribution_rollup",),
 )
 # Published name of each model that readers use.
 PUBLISHED = {
@@ -62,14 +79,30 @@ def materialize(wh: Warehouse, model: str, run_dir: str) -> DataFrame:
     return written
 
 
+def at_once(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """``work`` done for each item, a few at the same time, so that the cores one
+    job leaves idle (short jobs, last tasks) work on the others."""
+    with ThreadPoolExecutor(4) as pool:
+        # Wrapped one by one: each thread needs its own copy of the caller's job properties.
+        jobs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [job.result() for job in jobs]
+
+
+def gate_result(check: tuple[str, DataFrame]) -> tuple[str, int, str]:
+    """One check's row of the quality gate: its name, failure count and status."""
+    row = ck.quality_gate(dict([check])).first()
+    return row["check_name"], int(row["failures"]), row["status"]
+
+
 def full_refresh(raw: RawTables, base: str, cfg: FunnelConfig = DEFAULT) -> RefreshResult:
     """Rebuild everything from ``raw`` into ``base/runs/<id>``; publish on a clean gate."""
     spark = raw.spark
     run_dir = f"{base}/runs/{uuid.uuid4().hex}"
     wh = Warehouse(raw, cfg)
-    for model in (*STAGING_MODELS, *FACT_MODELS, *MART_MODELS):
-        materialize(wh, model, run_dir)
-    gate = [(r["check_name"], int(r["failures"]), r["status"]) for r in wh.quality_gate(pin_shared=False).collect()]
+    for models in (*STAGING_STEPS, *FACT_STEPS, *MART_STEPS):
+        at_once(spark, lambda model: materialize(wh, model, run_dir), models)
+    # A job per check: the plan of all checks in one takes the driver program much memory.
+    gate = at_once(spark, gate_result, wh.checks().items())
     passed = all(status == "pass" for _, _, status in gate)
     if passed:
         progress.commit(spark, f"{base}/{COMMITS}", run_dir.rsplit("/", 1)[1])

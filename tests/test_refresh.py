@@ -4,7 +4,8 @@ untouched when a check fails."""
 import json
 
 from helpers import SEGMENT_MAP, d, money, opp, raw_tables, ts
-from revflow.plans.refresh import dashboard_refresh, full_refresh, published_mart
+from revflow.plans import refresh
+from revflow.plans.refresh import dashboard_refresh, full_refresh, materialize, published_mart
 from revflow.operators import reports as rp
 from revflow.operators.leads import LEAD_FACT_COLUMNS
 from revflow.plans.warehouse import Warehouse
@@ -65,6 +66,22 @@ def test_publish_only_on_clean_gate(spark, scratch):
     assert sorted(tuple(r) for r in bad.metric_values.collect()) == sorted(tuple(r) for r in good.metric_values.collect())
 
 
+def test_each_model_starts_from_written_ones(spark, scratch, monkeypatch):
+    global _spark
+    _spark = spark
+    read = {}
+
+    def recorded(wh, model, run_dir):
+        read[model] = {path.split("/")[-2] for path in getattr(wh, model).inputFiles()}
+        return materialize(wh, model, run_dir)
+
+    monkeypatch.setattr(refresh, "materialize", recorded)
+    full_refresh(_tables(), f"{scratch}/warehouse")
+    assert read["contacts"] == {"deduped_contacts"}  # copies are looked for once
+    assert read["touches"] == {"opp_fact", "touches_before_deals"}  # the events are not read again
+    assert read["lead_fact"] == read["funnel"] == {"lead_fact_wide"}
+
+
 def test_dashboard_pages_equal_the_reports(spark, scratch):
     global _spark
     _spark = spark

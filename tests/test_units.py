@@ -106,6 +106,27 @@ def test_attribution_touches_before_creation_only(spark):
     assert rows == [("E1", 1, 2), ("E2", 2, 2)]
 
 
+def test_only_touches_before_a_deal_are_ranked(spark):
+    wh = Warehouse(raw_tables(
+        spark,
+        crm_opportunities=[
+            opp("OPP-1", opp_amount=money(1000), created_date=d("2026-01-10")),
+            opp("OPP-2", opp_name="second deal", opp_amount=money(500), created_date=d("2026-02-01")),
+        ],
+        marketing_events=[
+            _touch("E1", "HS-1", ts("2026-01-01 10:00:00")),
+            _touch("E1", "HS-1", ts("2026-01-01 10:00:00")),  # re-delivered copy
+            _touch("E2", "HS-1", ts("2026-01-15 10:00:00")),
+            _touch("E3", "HS-1", ts("2026-02-01 00:00:00")),  # not before the last deal
+            _touch("E4", "HS-2", ts("2026-01-01 10:00:00")),  # a contact without deals
+        ],
+        segment_map=SEGMENT_MAP, crm_users=USERS,
+    ))
+    assert sorted(r.event_id for r in wh.touches_before_deals.collect()) == ["E1", "E2"]
+    rows = sorted((r.opp_id, r.event_id, r.touch_rank, r.touch_count) for r in wh.touches.collect())
+    assert rows == [("OPP-1", "E1", 1, 1), ("OPP-2", "E1", 1, 2), ("OPP-2", "E2", 2, 2)]
+
+
 def test_linear_credit_rounds_after_summing(spark):
     wh = Warehouse(raw_tables(
         spark,
